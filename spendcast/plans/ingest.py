@@ -138,10 +138,12 @@ GROUP BY c.A, l.CustomerID"""
 
 EVENT_REDELIVERY_DEDUP_SQL = r"""
 SELECT event_id, any_value(CustomerID) AS CustomerID, any_value(session_id) AS session_id,
-       any_value(event_timestamp) AS event_timestamp, any_value(session_duration_seconds) AS session_duration_seconds,
-       any_value(event_type) AS event_type, any_value(page) AS page, min(received_at) AS received_at
+       timezone('UTC', any_value(event_timestamp)) AS event_timestamp,
+       any_value(session_duration_seconds) AS session_duration_seconds,
+       any_value(event_type) AS event_type, any_value(page) AS page, timezone('UTC', min(received_at)) AS received_at
 FROM web_events GROUP BY event_id"""
 
 PREDICTION_WAREHOUSE_LOAD_SQL = r"""
 WITH r AS (SELECT DISTINCT run_id, model_version, CustomerID, CLV_Prediction, scored_at FROM prediction_log)
-SELECT r.*, CAST(timezone('UTC', min(scored_at) OVER (PARTITION BY run_id)) AS DATE) AS run_date FROM r"""
+SELECT run_id, model_version, CustomerID, CLV_Prediction, timezone('UTC', scored_at) AS scored_at,
+       CAST(timezone('UTC', min(scored_at) OVER (PARTITION BY run_id)) AS DATE) AS run_date FROM r"""

@@ -143,7 +143,8 @@ counted AS (
 )"""
 
 EVENT_STREAM_LANDING_SQL = "WITH " + _PARSED_SQL + r"""
-SELECT seq_no, arrival_ts, event_id, CustomerID, session_id, event_timestamp, session_duration_seconds,
+SELECT seq_no, timezone('UTC', arrival_ts) AS arrival_ts, event_id, CustomerID, session_id,
+       timezone('UTC', event_timestamp) AS event_timestamp, session_duration_seconds,
        event_type, page, CAST(timezone('UTC', event_timestamp) AS DATE) AS event_date
 FROM parsed WHERE well_formed"""
 
@@ -158,6 +159,6 @@ s AS (SELECT CustomerID, count(DISTINCT session_id) AS sessions FROM parsed
       WHERE well_formed AND CustomerID IS NOT NULL GROUP BY CustomerID)
 SELECT c.CustomerID, count(*) AS events, coalesce(any_value(s.sessions), 0) AS sessions,
        count(*) FILTER (WHERE c.event_type = 'add_to_cart') AS add_to_cart,
-       max(c.event_timestamp) AS last_event_timestamp
+       timezone('UTC', max(c.event_timestamp)) AS last_event_timestamp
 FROM c LEFT JOIN s USING (CustomerID)
 GROUP BY c.CustomerID"""
