@@ -28,11 +28,31 @@ def parse_utc_time(text: Column | str) -> Column:
     surrounding blanks and other layouts.
     """
     text = F.col(text) if isinstance(text, str) else text
-    with_offset = F.concat(F.regexp_replace(text, "T", " "), F.lit(" +0000"))
-    parsed = F.try_to_timestamp(with_offset, F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    # The layout check makes the lenient cast strict; the explicit 'Z' makes
+    # the cast read UTC whatever the session zone is.
+    parsed = F.concat(text, F.lit("Z")).try_cast("timestamp")
     return F.when(text.rlike(SALE_TIME_PATTERN), parsed)
 
 
+def sale_time_text_bounds(since=None, until=None) -> Column | None:
+    """A cheap superset filter on raw sale-time text for [since, until].
+
+    Text in the accepted layout starts with its date, so comparing the raw
+    string with date strings keeps every line whose time can fall in the
+    range (the exact test follows after parsing). Plain string comparisons
+    are pushed into the Parquet scan, where row-group statistics can skip
+    whole groups of old or future lines.
+    """
+    cond = None
+    col = F.col("InvoiceDate")
+    if until is not None:
+        cond = col < F.lit((as_utc(until).date() + dt.timedelta(days=1)).isoformat())
+    if since is not None:
+        lower = col >= F.lit(as_utc(since).date().isoformat())
+        cond = lower if cond is None else cond & lower
+    return cond
+
+
 def utc_day(ts: Column | str) -> Column:
     """Days since 1970-01-01 of the UTC calendar date of a timestamp."""
     ts = F.col(ts) if isinstance(ts, str) else ts

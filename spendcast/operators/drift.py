@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.numeric import is_number
 from spendcast.functions.time import utc_date
-from spendcast.operators.ranking import positions
+from spendcast.operators.ranking import exclusive_running_sums
 
 DECILES = [round(0.1 * k, 1) for k in range(1, 10)]
 SHARE_FLOOR = 1e-6
@@ -31,18 +31,20 @@ def distinct_scores(prediction_log: DataFrame) -> DataFrame:
 def exact_edges(baseline: DataFrame, quantiles=DECILES) -> list[float]:
     """For each q the smallest value with at least a share q at or below it.
 
-    That is the value at 1-based ascending position ceil(q n). Positions come
-    from the bucketed global rank; only the (at most nine) edge rows are
-    collected.
+    Equal values are grouped first, cumulative counts over the distinct
+    values come from the bucketed global rank, and only the (at most nine)
+    edge values are collected, so a value shared by many rows costs one row.
     """
     n = baseline.count()
     if n == 0:
         return []
     targets = sorted({max(1, math.ceil(round(q * n, 9))) for q in quantiles})
-    ranked = positions(baseline.select("CustomerID", "p"), "p", descending=False,
-                       tiebreak=[F.col("CustomerID").asc()], name="_pos")
-    rows = ranked.where(F.col("_pos").isin(targets)).select("p").collect()
-    return sorted({r["p"] for r in rows})
+    counts = baseline.groupBy("p").agg(F.count(F.lit(1)).alias("_cnt"))
+    ranked = exclusive_running_sums(counts, "p", ["_cnt"], descending=False)
+    upto = F.col("before__cnt") + F.col("_cnt")
+    hits = [F.min(F.when(upto >= F.lit(t), F.col("p"))).alias(f"e{i}") for i, t in enumerate(targets)]
+    row = ranked.agg(*hits).first()
+    return sorted({row[f"e{i}"] for i in range(len(targets)) if row[f"e{i}"] is not None})
 
 
 def approx_edges(baseline: DataFrame, quantiles=DECILES, accuracy: int = QUANTILE_ACCURACY) -> list[float]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.draws import seeded_uniform
 from spendcast.functions.numeric import is_number
-from spendcast.operators.ranking import exclusive_running_sums, positions
+from spendcast.operators.ranking import exclusive_running_sums, ordered_running_sums, positions
 
 SLICE_COLUMNS = ("country", "acquisition_channel")
 
@@ -77,8 +77,8 @@ def cumulative_gains(scored: DataFrame, key: str = "CustomerID") -> DataFrame:
     key, rank, p, y, cum_share (null when the total of y is 0).
     """
     total = scored.agg(F.sum(F.col("y").cast("double"))).first()[0] or 0.0
-    with_one = scored.withColumn("_one", F.lit(1).cast("bigint"))
-    ranked = exclusive_running_sums(with_one, "p", ["_one", "y"], descending=True, tiebreak=[F.col(key).asc()])
+    with_one = scored.withColumn("_one", F.lit(1).cast("bigint")).withColumn("y", F.col("y").cast("double"))
+    ranked = ordered_running_sums(with_one, "p", key, ["_one", "y"], descending=True)
     share = (F.col("before_y") + F.col("y")) / F.lit(total) if total != 0 else F.lit(None).cast("double")
     return ranked.select(
         key, (F.col("before__one") + 1).alias("rank"), "p", "y", share.alias("cum_share"))
@@ -100,7 +100,7 @@ def assign_split(df: DataFrame, key: str = "CustomerID", test_share: float = 0.2
     n = df.count()
     cut = test_count(n, test_share)
     with_u = df.withColumn("_u", seeded_uniform(key, salt, seed))
-    ranked = positions(with_u, "_u", descending=False, tiebreak=[F.col(key).asc()], name="_pos")
+    ranked = positions(with_u, "_u", key, descending=False, name="_pos")
     return ranked.withColumn("split", F.when(F.col("_pos") <= cut, "test").otherwise("train")).drop("_u", "_pos")
 
 

@@ -60,8 +60,7 @@ def top_customers(scores: DataFrame, n: int) -> DataFrame:
         top = scores.orderBy(*order).limit(n)
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     else:
-        ranked = (positions(scores, "p", descending=True, tiebreak=[F.col("CustomerID").asc()], name="rank")
-                  .where(F.col("rank") <= n))
+        ranked = positions(scores, "p", "CustomerID", descending=True, name="rank").where(F.col("rank") <= n)
     return ranked.select("CustomerID", F.col("p").alias("score"), F.col("rank").cast("int"))
 
 

@@ -49,7 +49,7 @@ def feature_history(lines: DataFrame, events: DataFrame, cutoffs) -> DataFrame:
     longest = max(PURCHASE_WINDOWS)
 
     d = distinct_lines_by_invoice(lines.where(F.col("ts") <= last))
-    # Rows per (customer, invoice, time); invoices stay where the shuffle put them.
+    # Rows per (customer, invoice, time), combined map-side before the shuffle.
     timed = d.groupBy("CustomerID", "InvoiceNo", "ts").agg(F.sum("amount").alias("amount"))
 
     # Cumulative part: bucket = index of the first cutoff at or after the line.
@@ -103,7 +103,7 @@ def _behaviour_history(events: DataFrame, cuts: list[dt.datetime], arr) -> DataF
     ev = events.where(F.col("CustomerID").isNotNull() & (F.col("event_timestamp") >= lo)
                       & (F.col("event_timestamp") <= hi)).select(
         "CustomerID", "session_id", "event_id", "event_timestamp", "session_duration_seconds", "event_type")
-    distinct_events = ev.repartition("CustomerID", "session_id").distinct()
+    distinct_events = ev.distinct()
     holding = F.filter(arr, lambda a: (a >= F.col("event_timestamp"))
                        & (a <= F.col("event_timestamp") + _days(BEHAVIOUR_DAYS)))
     touched = distinct_events.withColumn("EventTime", F.explode(holding))

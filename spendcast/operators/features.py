@@ -1,9 +1,10 @@
 """Point-in-time customer features as of one cutoff.
 
 Purchase features come from one pass over the de-duplicated sale lines:
-lines are grouped first by (customer, invoice), which removes re-sent
-copies and spreads a very large customer over its invoices, then by
-customer, where Spark combines partial aggregates before the shuffle.
+re-sent copies are removed by a distinct that combines copies map-side,
+lines are grouped by (customer, invoice), which spreads a very large
+customer over its invoices, then by customer; every step is a partial
+aggregate, so hot keys are combined before they are shuffled.
 Distinct invoice counts fall out of the first grouping, so no
 ``count(DISTINCT ...)`` expansion is planned.
 
@@ -155,9 +156,10 @@ def behavioral_summary(events: DataFrame, as_of, days: int = BEHAVIOUR_DAYS) ->
     ev = events.where(in_window).select(
         "CustomerID", "session_id", "event_id", "session_duration_seconds", "event_type")
     # Copies of an event agree in every column read here, so a plain distinct
-    # removes them; partitioning by (customer, session) lets the distinct and
-    # the per-session grouping share one shuffle.
-    distinct_events = ev.repartition("CustomerID", "session_id").distinct()
+    # removes them, combining copies map-side; the later groupings are partial
+    # aggregates too, so neither a hot customer nor a hot session gathers its
+    # raw events in one task.
+    distinct_events = ev.distinct()
     sessions = distinct_events.groupBy("CustomerID", "session_id").agg(
         F.sum("session_duration_seconds").alias("duration_sum"),
         F.count("session_duration_seconds").alias("duration_n"),

@@ -40,7 +40,8 @@ def daily_feature_publish(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     rows is appended to ``<store>/_publish_log``.
     """
     root = _store(spark, store, "feature-store")
-    feats = customer_features(load_sale_lines(spark, tables_dir), read_table(spark, tables_dir, "web_events"), as_of)
+    feats = customer_features(load_sale_lines(spark, tables_dir, until=as_of),
+                              read_table(spark, tables_dir, "web_events"), as_of)
     rows = fs.write_snapshots(feats, f"{root}/snapshots")
     day = as_utc(as_of).date()
     log = spark.createDataFrame([(day, rows, dt.datetime.now(dt.timezone.utc))], PUBLISH_LOG_SCHEMA)
@@ -51,8 +52,8 @@ def daily_feature_publish(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
 
 def weekly_history(spark: SparkSession, tables_dir: str, first=FIRST_CUTOFF, last=LAST_CUTOFF) -> DataFrame:
     """The weekly snapshots from ``first`` to ``last`` computed in one pass (not written)."""
-    return feature_history(load_sale_lines(spark, tables_dir), read_table(spark, tables_dir, "web_events"),
-                           weekly_cutoffs(first, last))
+    return feature_history(load_sale_lines(spark, tables_dir, until=last),
+                           read_table(spark, tables_dir, "web_events"), weekly_cutoffs(first, last))
 
 
 def feature_history_backfill(spark: SparkSession, tables_dir: str, first=FIRST_CUTOFF, last=LAST_CUTOFF,
@@ -87,8 +88,8 @@ def feature_latest_merge(spark: SparkSession, tables_dir: str, table: str | None
     if previous is None:
         before = as_utc(snapshot_as_of) - dt.timedelta(days=7)
         previous = fs.latest_per_customer(weekly_history(spark, tables_dir, FIRST_CUTOFF, before))
-    snapshot = customer_features(load_sale_lines(spark, tables_dir), read_table(spark, tables_dir, "web_events"),
-                                 snapshot_as_of)
+    snapshot = customer_features(load_sale_lines(spark, tables_dir, until=snapshot_as_of),
+                                 read_table(spark, tables_dir, "web_events"), snapshot_as_of)
     path = fs.write_version(fs.merge_latest(previous, snapshot), root)
     return spark.read.parquet(path).select(*FEATURE_ROW_COLUMNS)
 

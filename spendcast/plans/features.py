@@ -18,8 +18,15 @@ DEFAULT_AS_OF = "2023-07-01T00:00:00+00:00"
 DEFAULT_OBSERVED_UNTIL = "2024-07-01T00:00:00+00:00"
 
 
-def load_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sale_lines(read_table(spark, tables_dir, "transactions"))
+def load_sale_lines(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
+    """Cleaned sale lines; ``since``/``until`` prune by sale date at the scan."""
+    return sale_lines(read_table(spark, tables_dir, "transactions"), since, until)
+
+
+def _label_end(as_of):
+    from spendcast.functions.time import add_months, as_utc
+
+    return add_months(as_utc(as_of), 12)
 
 
 def typed_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,17 +36,17 @@ def typed_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """First/last purchase, distinct invoices and total spend per customer up to a cutoff."""
-    return feat.customer_summary(load_sale_lines(spark, tables_dir), as_of)
+    return feat.customer_summary(load_sale_lines(spark, tables_dir, until=as_of), as_of)
 
 
 def rfmt_features(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency, monetary value and age per customer up to a cutoff."""
-    return feat.rfmt_features(load_sale_lines(spark, tables_dir), as_of)
+    return feat.rfmt_features(load_sale_lines(spark, tables_dir, until=as_of), as_of)
 
 
 def trailing_purchase_window(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct invoices and spend in the 30 and 90 days up to a cutoff."""
-    return feat.trailing_purchase_window(load_sale_lines(spark, tables_dir), as_of)
+    return feat.trailing_purchase_window(load_sale_lines(spark, tables_dir, until=as_of), as_of)
 
 
 def behavioral_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -49,20 +56,21 @@ def behavioral_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 def customer_features(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The eleven purchase and behaviour features per customer as of a cutoff."""
-    return feat.customer_features(load_sale_lines(spark, tables_dir),
+    return feat.customer_features(load_sale_lines(spark, tables_dir, until=as_of),
                                   read_table(spark, tables_dir, "web_events"), as_of)
 
 
 def forward_spend_label(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                         observed_until=DEFAULT_OBSERVED_UNTIL) -> DataFrame:
     """Next-12-month spend per customer active by the cutoff."""
-    return feat.forward_spend_label(load_sale_lines(spark, tables_dir), as_of, observed_until)
+    return feat.forward_spend_label(load_sale_lines(spark, tables_dir, until=_label_end(as_of)), as_of,
+                                    observed_until)
 
 
 def training_rows(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                   observed_until=DEFAULT_OBSERVED_UNTIL) -> DataFrame:
     """Features as of the cutoff with the next-12-month label, unlabelled rows dropped."""
-    rows = feat.training_rows(load_sale_lines(spark, tables_dir),
+    rows = feat.training_rows(load_sale_lines(spark, tables_dir, until=_label_end(as_of)),
                               read_table(spark, tables_dir, "web_events"), as_of, observed_until)
     return rows.na.drop(subset=["target_12m_spend"])
 

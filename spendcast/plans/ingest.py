@@ -75,8 +75,8 @@ def late_line_restatement(spark: SparkSession, tables_dir: str, load_day=DEFAULT
     impact = ing.late_line_impact(raw_day, day, cutoffs)
     affected = sorted({r["cutoff"] for r in impact.select("cutoff").distinct().collect()})
     if affected:
-        rebuilt = feature_history(load_sale_lines(spark, tables_dir), read_table(spark, tables_dir, "web_events"),
-                                  affected)
+        rebuilt = feature_history(load_sale_lines(spark, tables_dir, until=max(affected)),
+                                  read_table(spark, tables_dir, "web_events"), affected)
         fs.write_snapshots(rebuilt, f"{store or fresh_dir(spark, 'feature-store')}/snapshots")
     return impact
 

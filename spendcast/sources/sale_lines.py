@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.numeric import money
-from spendcast.functions.time import parse_utc_time
+from spendcast.functions.time import parse_utc_time, sale_time_text_bounds
 
 RAW_COLUMNS = ["LineID", "InvoiceNo", "CustomerID", "InvoiceDate", "StockCode",
                "Description", "Quantity", "SalePrice", "LoadDate"]
@@ -28,33 +28,39 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
     return typed.withColumn("date_valid", F.col("InvoiceDate").isNotNull())
 
 
-def sale_lines(raw: DataFrame) -> DataFrame:
+def sale_lines(raw: DataFrame, since=None, until=None) -> DataFrame:
     """Lines usable for customer metrics, not yet de-duplicated.
 
     Keeps lines with a customer and a readable time. Columns: CustomerID,
     InvoiceNo, LineID, ts (UTC timestamp) and amount (exact decimal; NaN
-    and null prices are null).
+    and null prices are null). ``since``/``until`` add a text pre-filter
+    that the Parquet scan can use; it keeps a superset of the lines with
+    time in [since, until], so callers still apply their exact bounds.
     """
     ts = parse_utc_time("InvoiceDate")
+    rows = raw.where(F.col("CustomerID").isNotNull())
+    bounds = sale_time_text_bounds(since, until)
+    if bounds is not None:
+        rows = rows.where(bounds)
     return (
-        raw.where(F.col("CustomerID").isNotNull())
-        .select("CustomerID", "InvoiceNo", "LineID", ts.alias("ts"), money("SalePrice").alias("amount"))
+        rows.select("CustomerID", "InvoiceNo", "LineID", ts.alias("ts"), money("SalePrice").alias("amount"))
         .where(F.col("ts").isNotNull())
     )
 
 
 def distinct_lines_by_invoice(lines: DataFrame) -> DataFrame:
-    """Drop re-sent copies, hash-partitioned by (CustomerID, InvoiceNo).
-
-    Copies of a line are identical, so they share customer and invoice. One
-    shuffle on (CustomerID, InvoiceNo) both removes the copies locally and
-    serves any later grouping by customer and invoice, without moving lines
-    again. A customer with a large share of all lines is spread over its
-    many invoices rather than landing in one task.
+    """Drop re-sent copies before grouping by (customer, invoice).
+
+    Copies are identical rows, so a plain ``distinct`` removes them. It is
+    planned as a partial aggregate: each task collapses the copies it holds
+    before the shuffle, so even a line re-sent a huge number of times moves
+    once per task, and the shuffle key (all columns) spreads a customer with
+    a large share of all lines over many tasks. No explicit repartition is
+    used, because it would ship every copy before any combining.
     """
-    return lines.repartition("CustomerID", "InvoiceNo").distinct()
+    return lines.distinct()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop re-sent copies (identical rows) with a shuffle on all columns."""
+    """Drop re-sent copies (identical rows), combining them map-side first."""
     return lines.distinct()

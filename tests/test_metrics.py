@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendcast.operators import evaluation as ev
-from spendcast.operators.ranking import exclusive_running_sums
+from spendcast.operators.ranking import exclusive_running_sums, ordered_running_sums
 
 
 def scored(spark, rows, with_country=False):
@@ -70,10 +70,22 @@ def test_running_sums_across_many_buckets(spark):
     rnd = random.Random(3)
     rows = [(i, float(rnd.randint(0, 50)), 1.0) for i in range(500)]
     df = spark.createDataFrame(rows, "k bigint, v double, w double")
-    out = exclusive_running_sums(df, "v", ["w"], descending=True, tiebreak=[F.col("k").asc()], rows_per_bucket=40)
+    out = ordered_running_sums(df, "v", "k", ["w"], descending=True)
     got = {r.k: r.before_w for r in out.collect()}
     order = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {k: float(i) for i, (k, _, _) in enumerate(order)}
+    uniq = spark.createDataFrame([(i, float(i * 7 % 500)) for i in range(500)], "k bigint, v double")
+    many = exclusive_running_sums(uniq.withColumn("w", F.lit(1.0)), "v", ["w"], descending=False, rows_per_bucket=40)
+    assert {r.k: r.before_w for r in many.collect()} == {i: float(i * 7 % 500) for i in range(500)}
+
+
+def test_hot_tie_group_is_ranked_by_key(spark):
+    # A third of the rows share one score: they are ordered by key inside the tie.
+    rows = [(i, 5.0 if i % 3 == 0 else float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k bigint, v double").withColumn("w", F.lit(1.0))
+    out = {r.k: r.before_w for r in ordered_running_sums(df, "v", "k", ["w"], descending=False).collect()}
+    order = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert out == {k: float(i) for i, (k, _) in enumerate(order)}
 
 
 def test_cumulative_gains(spark):
