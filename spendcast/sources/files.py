@@ -30,3 +30,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
+
+
+class BadJsonLines(ValueError):
+    """A JSON-lines file holds a malformed line or a line without its key."""
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str, key: str | None = None) -> DataFrame:
+    """Read JSON-lines files with a declared schema, failing on a malformed line.
+
+    Spark's FAILFAST mode rejects unparseable lines but lets a missing key
+    through as null, so when ``key`` is given the read also fails on any row
+    whose key is null. The check is one distributed count.
+    """
+    df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    if key is not None and df.where(df[key].isNull()).limit(1).count() > 0:
+        raise BadJsonLines(f"{path}: a line has no {key}")
+    return df

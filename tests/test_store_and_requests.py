@@ -122,3 +122,22 @@ def test_scoring_and_skipped(spark):
     assert [r.CLV_Prediction for r in scores] == [100.0, 100.0]
     skipped = skipped_report(req, latest.select("CustomerID", F.lit(0).alias("bad_values"))).collect()
     assert [(r.CustomerID, r.reason, r.lines) for r in skipped] == [(5, "no_record", 1)]
+
+
+def test_json_lines_reader(spark, scratch):
+    from spendcast.sources.files import BadJsonLines, read_json_lines
+
+    good = f"{scratch}/good.jsonl"
+    with open(good, "w") as fh:
+        fh.write('{"CustomerID": 101}\n{"CustomerID": 102}\n')
+    assert sorted(r.CustomerID for r in read_json_lines(spark, good, "CustomerID bigint", "CustomerID").collect()) == [101, 102]
+    missing = f"{scratch}/missing.jsonl"
+    with open(missing, "w") as fh:
+        fh.write('{"CustomerID": 101}\n{"other": 1}\n')
+    with pytest.raises(BadJsonLines):
+        read_json_lines(spark, missing, "CustomerID bigint", "CustomerID")
+    broken = f"{scratch}/broken.jsonl"
+    with open(broken, "w") as fh:
+        fh.write('{"CustomerID": 101}\n{"CustomerID": \n')
+    with pytest.raises(Exception):
+        read_json_lines(spark, broken, "CustomerID bigint", "CustomerID").collect()
