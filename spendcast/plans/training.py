@@ -29,7 +29,6 @@ TRAINING_SCHEMA = T.StructType(
     + [T.StructField(c, T.LongType() if FEATURE_TYPES[c] == "bigint" else T.DoubleType()) for c in FEATURE_COLUMNS]
     + [T.StructField("EventTime", T.TimestampType()), T.StructField("target_12m_spend", T.DoubleType())]
 )
-SCALED_COLUMNS = ["CustomerID", "split", *FEATURE_COLUMNS, "target_12m_spend"]
 
 
 def training_set_export(spark: SparkSession, tables_dir: str, as_of=pf.DEFAULT_AS_OF,

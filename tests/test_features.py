@@ -50,7 +50,7 @@ def set_a(spark):
     return sale_lines(lines), ev
 
 
-def test_reference_feature_example(spark, set_a):
+def test_worked_feature_example(spark, set_a):
     lines, ev = set_a
     rows = {r["CustomerID"]: r for r in feat.customer_features(lines, ev, AS_OF).collect()}
     one = rows[1]
@@ -65,7 +65,7 @@ def test_reference_feature_example(spark, set_a):
     assert one.EventTime.replace(tzinfo=None) == AS_OF.replace(tzinfo=None)
 
 
-def test_second_reference_example(spark):
+def test_second_worked_example(spark):
     lines = sale_lines(raw_lines(spark, [
         (1, "A1", 101, txt(ago(60)), 15.5),
         (2, "A2", 101, txt(ago(10)), 25.0),

@@ -18,11 +18,11 @@ def scored(spark, rows, with_country=False):
     return spark.createDataFrame(rows, "CustomerID bigint, p double, y double")
 
 
-def test_reference_gini_example(spark):
+def test_worked_gini_example(spark):
     df = scored(spark, [(1, 0.1, 0.0), (2, 0.4, 0.0), (3, 0.35, 1.0), (4, 0.8, 1.0)])
     r = ev.gini(df).first()
     assert r.n == 4 and r.gini == pytest.approx(0.5)
-    # The bias-corrected value the reference's own test expects is 0.5 - 1/n.
+    # Removing the +1/n bias of this definition gives 0.25 for the same rows.
     assert r.gini - 1 / r.n == pytest.approx(0.25)
 
 

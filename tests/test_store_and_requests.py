@@ -141,3 +141,25 @@ def test_json_lines_reader(spark, scratch):
         fh.write('{"CustomerID": 101}\n{"CustomerID": \n')
     with pytest.raises(Exception):
         read_json_lines(spark, broken, "CustomerID bigint", "CustomerID").collect()
+
+
+def test_training_csv_round_trip_and_bad_field(spark, scratch):
+    from spendcast.plans.training import TRAINING_COLUMNS, TRAINING_SCHEMA, training_csv_load
+    from spendcast.sources.files import write_csv
+
+    t = dt.datetime(2023, 7, 1, tzinfo=UTC)
+    rows = rows_df(spark, [feature_row(1, t, monetary=1 / 3, recency=4), feature_row(2, t)]).withColumn(
+        "target_12m_spend", F.lit(12.34))
+    path = f"{scratch}/train_csv"
+    write_csv(rows.select(*TRAINING_COLUMNS), path)
+    back = training_csv_load(spark, "unused", path)
+    assert sorted(back.collect()) == sorted(rows.select(*TRAINING_COLUMNS).collect())
+    assert back.schema == TRAINING_SCHEMA
+    # A made-up row whose recency is not a number must fail the load.
+    bad = f"{scratch}/bad_csv"
+    with open(f"{scratch}/bad.csv", "w") as fh:
+        fh.write(",".join(TRAINING_COLUMNS) + "\n")
+        fh.write("3,abc," + ",".join(["0"] * 10) + ",2023-07-01T00:00:00.000000Z,1.0\n")
+    spark.read.text(f"{scratch}/bad.csv").write.text(bad)
+    with pytest.raises(Exception):
+        training_csv_load(spark, "unused", bad).collect()
