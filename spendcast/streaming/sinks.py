@@ -6,6 +6,11 @@ replay never doubles a row. Reading keeps, per key, the row of the highest
 batch: the current value of every aggregate. State lives in the query's
 checkpoint, so a restart continues counting where the last committed batch
 stopped.
+
+The update log grows with every batch. ``compact`` writes the current rows
+up to a batch as a consolidated base under ``<path>/_compacted/``; readers
+then combine the newest base with only the batches after it, so a read
+stays proportional to the key count plus recent updates.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMPACTED = "_compacted"
+
 
 def batch_writer(path: str, extra: Callable[[DataFrame, int], None] | None = None):
     """foreachBatch function writing each batch's updated rows under its batch id."""
@@ -25,15 +32,54 @@ def batch_writer(path: str, extra: Callable[[DataFrame, int], None] | None = Non
     return write
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The newest row of every key across all written batches."""
-    reader = spark.read
-    df = reader.parquet(path)
-    cols = [c for c in df.columns if c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_r"))
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(root)
+            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+
+
+def _latest_base(spark: SparkSession, path: str) -> int | None:
+    done = [int(n.split("=", 1)[1]) for n in _children(spark, f"{path}/{COMPACTED}", "upto=")]
+    complete = [b for b in done if _has_success(spark, f"{path}/{COMPACTED}/upto={b}")]
+    return max(complete) if complete else None
+
+
+def _has_success(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key: newest compacted base plus later batches."""
+    base_upto = _latest_base(spark, path)
+    updates = spark.read.parquet(path)
+    if base_upto is not None:
+        updates = updates.where(F.col("batch_id") > base_upto)
+        base = spark.read.parquet(f"{path}/{COMPACTED}/upto={base_upto}").withColumn(
+            "batch_id", F.lit(base_upto))
+        updates = base.unionByName(updates.select(*base.columns))
+    cols = [c for c in updates.columns if c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_r"))
     return latest.select("_r.*")
 
 
+def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Consolidate the update log up to its newest batch; returns that batch id."""
+    batches = [int(n.split("=", 1)[1]) for n in _children(spark, path, "batch_id=")]
+    if not batches:
+        return None
+    upto = max(batches)
+    rows = current_rows(spark, path, keys)
+    rows.write.mode("overwrite").parquet(f"{path}/{COMPACTED}/upto={upto}")
+    return upto
+
+
 def run_to_end(query_builder, checkpoint: str, sink_path: str, extra=None, output_mode: str = "update",
                available_now: bool = True, processing_time: str | None = None):
     """Start an update-mode query into the batch sink and, for a finite run,

@@ -77,3 +77,18 @@ def test_quarantine_keeps_bad_records(spark, scratch):
     assert [(r.seq_no, r.CustomerID, r.event_timestamp.microsecond) for r in landed] == [(1, 12, 500000)]
     bad = spark.read.parquet(f"{out}/quarantine").orderBy("seq_no").collect()
     assert [r.seq_no for r in bad] == [2, 3] and bad[1].raw.startswith("event_type")
+
+
+def test_compacted_update_log_reads_the_same(spark, tables_root, scratch):
+    from spendcast.streaming.sinks import compact
+
+    folder, first, second = _split_source(spark, tables_root, scratch, "event_payloads", "seq_no")
+    target = f"{folder}/event_payloads.parquet"
+    first.write.mode("append").parquet(target)
+    out = os.path.join(scratch, "out")
+    events.windowed_event_counts(spark, folder, output_dir=out)
+    assert compact(spark, f"{out}/updates", ["window_start", "event_type"]) is not None
+    second.write.mode("append").parquet(target)
+    result = events.windowed_event_counts(spark, folder, output_dir=out)
+    con = _duck_over(folder, "event_payloads")
+    assert_same_rows(result.collect(), con.sql(events.WINDOWED_EVENT_COUNTS_SQL).fetchall())
