@@ -19,26 +19,33 @@ from spendcast.streaming.sinks import current_rows, run_to_end
 FAILED = "Failed"
 
 
-def failures_by_hour(runs: DataFrame, job_name: str | None = None) -> DataFrame:
-    """(window_start, window_end, failures) per hour holding a failed run."""
+def failures_by_hour(runs: DataFrame, job_name: str | None = None, late_tolerance: str | None = None) -> DataFrame:
+    """(window_start, window_end, failures) per hour holding a failed run.
+
+    With ``late_tolerance`` a watermark bounds the state kept for old hours;
+    runs reported later than that are then no longer counted.
+    """
     failed = runs.where(F.col("status") == F.lit(FAILED))
     if job_name is not None:
         failed = failed.where(F.col("job_name") == F.lit(job_name))
-    at = F.coalesce(F.col("ended_at"), F.col("started_at"))
-    return (failed.groupBy(F.window(at, "1 hour").alias("w"))
+    failed = failed.withColumn("failed_at", F.coalesce(F.col("ended_at"), F.col("started_at")))
+    if late_tolerance:
+        failed = failed.withWatermark("failed_at", late_tolerance)
+    return (failed.groupBy(F.window("failed_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("failures"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures"))
 
 
 def job_failure_alarm(spark: SparkSession, tables_dir: str, job_name: str | None = None, threshold: int = 1,
-                      output_dir: str | None = None, available_now: bool = True) -> DataFrame:
+                      output_dir: str | None = None, late_tolerance: str | None = None,
+                      available_now: bool = True) -> DataFrame:
     """Read job runs as a stream; one row per hour with failures and its alarm flag.
 
     Alerts are appended to ``<output>/alerts`` per micro-batch (idempotent
     per batch id).
     """
     out = output_dir or fresh_dir(spark, "failure-alarm")
-    counts = failures_by_hour(stream_table(spark, tables_dir, "job_runs"), job_name)
+    counts = failures_by_hour(stream_table(spark, tables_dir, "job_runs"), job_name, late_tolerance)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         alerts = batch.where(F.col("failures") >= threshold).withColumn("alarm", F.lit(True))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.time import utc_date, utc_hour_start
+from spendcast.functions.time import utc_date
 from spendcast.session import fresh_dir
 from spendcast.streaming.payloads import EVENT_COLUMNS, parsed_records, stream_table
 from spendcast.streaming.sinks import current_rows, run_to_end
@@ -57,10 +57,16 @@ def event_stream_landing(spark: SparkSession, tables_dir: str, output_dir: str |
     return spark.read.parquet(f"{out}/events").select(*LANDED_COLUMNS)
 
 
-def _counted_once(parsed: DataFrame, dedup_horizon: str | None) -> DataFrame:
-    """Records with an event_id once per id, plus every record without one."""
+def _counted_once(parsed: DataFrame, dedup_horizon: str | None, event_time_watermark: bool = False) -> DataFrame:
+    """Records with an event_id once per id, plus every record without one.
+
+    With ``event_time_watermark`` the input already carries a watermark on
+    event time, which then also bounds the de-duplication state.
+    """
     with_id = parsed.where(F.col("event_id").isNotNull())
-    if dedup_horizon:
+    if event_time_watermark:
+        with_id = with_id.dropDuplicatesWithinWatermark(["event_id"])
+    elif dedup_horizon:
         with_id = with_id.withWatermark("arrival_ts", dedup_horizon).dropDuplicatesWithinWatermark(["event_id"])
     else:
         with_id = with_id.dropDuplicates(["event_id"])
@@ -68,12 +74,20 @@ def _counted_once(parsed: DataFrame, dedup_horizon: str | None) -> DataFrame:
 
 
 def windowed_event_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                          dedup_horizon: str | None = None, available_now: bool = True) -> DataFrame:
-    """Events per (UTC hour of event time, event type), late records included."""
+                          dedup_horizon: str | None = None, late_tolerance: str | None = None,
+                          available_now: bool = True) -> DataFrame:
+    """Events per (UTC hour of event time, event type), late records included.
+
+    With ``late_tolerance`` (e.g. ``"7 days"``) an event-time watermark lets
+    Spark drop the state of hours, and of seen event ids, older than that;
+    records arriving later than the tolerance are then no longer counted.
+    """
     out = output_dir or fresh_dir(spark, "event-counts")
     parsed = _parsed_stream(spark, tables_dir).where("well_formed").where(F.col("event_timestamp").isNotNull())
-    counts = (_counted_once(parsed, dedup_horizon)
-              .groupBy(utc_hour_start("event_timestamp").alias("window_start"), "event_type")
+    if late_tolerance:
+        parsed = parsed.withWatermark("event_timestamp", late_tolerance)
+    counted = _counted_once(parsed, dedup_horizon, event_time_watermark=bool(late_tolerance))
+    counts = (counted.groupBy(F.window("event_timestamp", "1 hour").start.alias("window_start"), "event_type")
               .agg(F.count(F.lit(1)).alias("events")))
     run_to_end(counts, f"{out}/_checkpoint", f"{out}/updates", available_now=available_now)
     return current_rows(spark, f"{out}/updates", ["window_start", "event_type"]).select(

@@ -92,3 +92,16 @@ def test_compacted_update_log_reads_the_same(spark, tables_root, scratch):
     result = events.windowed_event_counts(spark, folder, output_dir=out)
     con = _duck_over(folder, "event_payloads")
     assert_same_rows(result.collect(), con.sql(events.WINDOWED_EVENT_COUNTS_SQL).fetchall())
+
+
+def test_bounded_state_options_keep_the_result_when_nothing_is_too_late(spark, tables_root, scratch):
+    d = os.path.join(tables_root, "sf0.001")
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    con.sql(f"CREATE VIEW event_payloads AS SELECT * FROM read_parquet('{d}/event_payloads.parquet')")
+    counts = events.windowed_event_counts(spark, d, output_dir=os.path.join(scratch, "a"),
+                                          dedup_horizon="60 days", late_tolerance="60 days")
+    assert_same_rows(counts.collect(), con.sql(events.WINDOWED_EVENT_COUNTS_SQL).fetchall())
+    summary = events.streaming_behavioral_summary(spark, d, output_dir=os.path.join(scratch, "b"),
+                                                  dedup_horizon="60 days")
+    assert_same_rows(summary.collect(), con.sql(events.STREAMING_BEHAVIORAL_SUMMARY_SQL).fetchall())
