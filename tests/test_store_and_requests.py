@@ -163,3 +163,12 @@ def test_training_csv_round_trip_and_bad_field(spark, scratch):
     spark.read.text(f"{scratch}/bad.csv").write.text(bad)
     with pytest.raises(Exception):
         training_csv_load(spark, "unused", bad).collect()
+
+
+def test_dual_scores_with_stand_in_scorers(spark):
+    from spendcast.operators.scoring import challenger_scorer, dual_scores
+
+    t = dt.datetime(2023, 7, 3, tzinfo=UTC)
+    rows = rows_df(spark, [feature_row(1, t, frequency=2, monetary=100.0, T=730, total_spend_90d=50.0)])
+    r = dual_scores(rows, frequency_value_scorer, challenger_scorer).first()
+    assert r.champion == 100.0 and r.challenger == pytest.approx(0.8 * 100.0 + 0.8 * 50.0)
