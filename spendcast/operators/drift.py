@@ -121,3 +121,47 @@ def score_quantiles(prediction_log: DataFrame, quantiles=(0.01, 0.1, 0.5, 0.9, 0
     names = [f"p{int(round(q * 100)):02d}" for q in quantiles]
     return agg.select("run_id", "model_version", "n",
                       *[F.when(F.col("n") > 0, F.col("_q")[i]).alias(name) for i, name in enumerate(names)])
+
+
+def feature_psi(history: DataFrame, features: list[str], baseline_time) -> DataFrame:
+    """PSI of every feature in every snapshot against the baseline snapshot.
+
+    Decile edges per feature come from the baseline snapshot, with equal
+    values grouped first (at most nine edges per feature reach the driver).
+    Every snapshot is then reduced to bin counts per (snapshot, feature), a
+    table bounded by snapshots x features x ten bins.
+    """
+    long = history.select("EventTime", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features])).alias("x")
+    ).select("EventTime", "x.feature", "x.v").where(is_number(F.col("v")))
+    base = long.where(F.col("EventTime") == F.lit(baseline_time))
+    counts = base.groupBy("feature", "v").agg(F.count(F.lit(1)).alias("_cnt"))
+    ranked = exclusive_running_sums(counts, "v", ["_cnt"], descending=False, partition_by=["feature"])
+    totals = {r["feature"]: r["n"] for r in base.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    upto = F.col("before__cnt") + F.col("_cnt")
+    targets = {f: sorted({max(1, math.ceil(round(q * totals[f], 9))) for q in DECILES}) if totals.get(f) else []
+               for f in features}
+    hits = [F.min(F.when((F.col("feature") == f) & (upto >= F.lit(t)), F.col("v"))).alias(f"e{j}_{i}")
+            for j, f in enumerate(features) for i, t in enumerate(targets[f])]
+    row = ranked.agg(*hits).first() if hits else None
+    edges: dict[str, list[float]] = {
+        f: sorted({row[f"e{j}_{i}"] for i in range(len(targets[f])) if row[f"e{j}_{i}"] is not None})
+        for j, f in enumerate(features)}
+    bin_expr = F.lit(0)
+    for f in features:
+        bin_expr = F.when(F.col("feature") == f, bin_index(F.col("v"), edges[f])).otherwise(bin_expr)
+    binned = long.withColumn("bin", bin_expr).groupBy("EventTime", "feature", "bin").agg(
+        F.count(F.lit(1)).alias("c"))
+    base_counts = {(r["feature"], r["bin"]): r["c"] for r in
+                   binned.where(F.col("EventTime") == F.lit(baseline_time)).collect()}
+    expected = [(f, b, max(base_counts.get((f, b), 0) / totals[f], SHARE_FLOOR) if totals.get(f) else SHARE_FLOOR)
+                for f in features for b in range(len(edges[f]) + 1)]
+    spark = history.sparkSession
+    grid = spark.createDataFrame(expected, "feature string, bin int, e double")
+    snapshots = binned.groupBy("EventTime", "feature").agg(F.sum("c").alias("n"))
+    shares = (snapshots.join(grid, "feature")
+              .join(binned, ["EventTime", "feature", "bin"], "left")
+              .withColumn("a", F.greatest(F.coalesce(F.col("c"), F.lit(0)) / F.col("n"), F.lit(SHARE_FLOOR))))
+    psi = shares.groupBy("EventTime", "feature").agg(
+        F.first("n").alias("n"), F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi"))
+    return psi.withColumn("severity", severity(F.col("psi")))

@@ -73,3 +73,19 @@ psi AS (SELECT run_id, sum((a - e) * ln(a / e)) AS psi FROM terms GROUP BY run_i
 SELECT r.run_id, r.run_date, r.n, p.psi,
        CASE WHEN coalesce(p.psi, 0) > 0.25 THEN 'high' WHEN coalesce(p.psi, 0) > 0.1 THEN 'medium' ELSE 'none' END AS severity
 FROM runs r LEFT JOIN psi p USING (run_id)"""
+
+
+def feature_drift_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PSI of each feature in each weekly snapshot against the first snapshot.
+
+    The input-side counterpart of the prediction drift check: a feature whose
+    distribution moves warns before the model's scores do.
+    """
+    from spendcast.operators.features import FEATURE_COLUMNS
+    from spendcast.plans.feature_store import FIRST_CUTOFF, weekly_history
+    from spendcast.functions.time import as_utc
+    from spendcast.operators.evaluation import checkpointed
+
+    history = checkpointed(weekly_history(spark, tables_dir))
+    return dr.feature_psi(history, FEATURE_COLUMNS, as_utc(FIRST_CUTOFF)).select(
+        "EventTime", "feature", "n", "psi", "severity")

@@ -72,3 +72,12 @@ def test_evaluation_report(spark, tables_root):
     assert rep.run_id == evaluation.DEFAULT_RUN
     assert rep.holdout.n == evaluation.holdout_metrics(spark, d).first().n
     assert {s.slice for s in rep.slices} <= {"country", "acquisition_channel"}
+
+
+def test_feature_drift_monitor(spark, tables_root):
+    d = os.path.join(tables_root, "sf0.001")
+    rows = drift.feature_drift_monitor(spark, d).collect()
+    first = min(r.EventTime for r in rows)
+    assert all(r.psi == pytest.approx(0.0, abs=1e-12) for r in rows if r.EventTime == first)
+    assert all(r.psi >= -1e-12 for r in rows)
+    assert len({r.feature for r in rows}) == 11
