@@ -12,9 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.time import as_utc, utc_date, weekly_cutoffs
+from spendcast.functions.time import as_utc, weekly_cutoffs
 from spendcast.operators import feature_store as fs
-from spendcast.operators.evaluation import checkpointed
 from spendcast.operators.feature_history import feature_history
 from spendcast.operators.features import FEATURE_ROW_COLUMNS, customer_features
 from spendcast.plans.features import DEFAULT_AS_OF, load_sale_lines
