@@ -23,18 +23,11 @@ from pyspark.sql import functions as F
 from spendcast.functions.draws import seeded_uniform
 from spendcast.functions.numeric import is_number
 from spendcast.operators.ranking import exclusive_running_sums, ordered_running_sums, positions
+from spendcast.session import checkpointed
 
 SLICE_COLUMNS = ("country", "acquisition_channel")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a frame in the checkpoint folder so several passes reuse it."""
-    from spendcast.session import shared_root
-
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _gini_expr(n: Column, s: Column, ry: Column) -> Column:
     nd, sd = n.cast("double"), s.cast("double")
     value = F.lit(2.0) * ((nd + F.lit(1.0)) * sd - ry) / (nd * sd) - F.lit(1.0)

@@ -28,6 +28,7 @@ from spendcast.operators.features import (
     FEATURE_TYPES,
     PURCHASE_WINDOWS,
 )
+from spendcast.session import checkpointed
 from spendcast.sources.sale_lines import distinct_lines_by_invoice
 
 
@@ -50,7 +51,9 @@ def feature_history(lines: DataFrame, events: DataFrame, cutoffs) -> DataFrame:
 
     d = distinct_lines_by_invoice(lines.where(F.col("ts") <= last))
     # Rows per (customer, invoice, time), combined map-side before the shuffle.
-    timed = d.groupBy("CustomerID", "InvoiceNo", "ts").agg(F.sum("amount").alias("amount"))
+    # Both the cumulative and the trailing-window branches read them, so they
+    # are materialised once rather than shuffling the sale lines twice.
+    timed = checkpointed(d.groupBy("CustomerID", "InvoiceNo", "ts").agg(F.sum("amount").alias("amount")))
 
     # Cumulative part: bucket = index of the first cutoff at or after the line.
     bucket = F.size(F.filter(arr, lambda a: a < F.col("ts")))

@@ -84,7 +84,7 @@ def feature_drift_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     from spendcast.operators.features import FEATURE_COLUMNS
     from spendcast.plans.feature_store import FIRST_CUTOFF, weekly_history
     from spendcast.functions.time import as_utc
-    from spendcast.operators.evaluation import checkpointed
+    from spendcast.session import checkpointed
 
     history = checkpointed(weekly_history(spark, tables_dir))
     return dr.feature_psi(history, FEATURE_COLUMNS, as_utc(FIRST_CUTOFF)).select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "spendcast") -> SparkSession:
@@ -61,3 +61,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder path under the shared root for one run's outputs."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several passes, so the work
+    behind it runs once, and a lost executor re-reads the checkpoint instead
+    of recomputing from the raw tables.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
