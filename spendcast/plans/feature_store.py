@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.time import as_utc, weekly_cutoffs
+from spendcast.functions.time import as_utc, ts_literal, weekly_cutoffs
 from spendcast.operators import feature_store as fs
 from spendcast.operators.feature_history import feature_history
 from spendcast.operators.features import FEATURE_ROW_COLUMNS, customer_features
 from spendcast.plans.features import DEFAULT_AS_OF, load_sale_lines
-from spendcast.session import fresh_dir
+from spendcast.session import checkpointed, fresh_dir
 from spendcast.sources.requests import accepted_request_lines, parse_request_lines
 from spendcast.sources.tables import read_table
 
@@ -78,17 +78,22 @@ def feature_latest_merge(spark: SparkSession, tables_dir: str, table: str | None
                          snapshot_as_of=LAST_CUTOFF) -> DataFrame:
     """Upsert the snapshot at ``snapshot_as_of`` into the latest-features table.
 
-    The stored latest table (built from the weekly snapshots before the new
-    cutoff when ``table`` has no version yet) is replaced by a new complete
-    version; the merged table is returned as read from that version.
+    The stored latest table is replaced by a new complete version; the merged
+    table is returned as read from that version. When ``table`` has no
+    version yet, the previous latest table comes from the weekly snapshots
+    before the new cutoff; those and the new snapshot are then computed in
+    one pass over the raw tables.
     """
     root = table or fresh_dir(spark, "latest-features")
+    cutoff = ts_literal(snapshot_as_of)
     previous = fs.read_latest_table(spark, root)
     if previous is None:
-        before = as_utc(snapshot_as_of) - dt.timedelta(days=7)
-        previous = fs.latest_per_customer(weekly_history(spark, tables_dir, FIRST_CUTOFF, before))
-    snapshot = customer_features(load_sale_lines(spark, tables_dir, until=snapshot_as_of),
-                                 read_table(spark, tables_dir, "web_events"), snapshot_as_of)
+        history = checkpointed(weekly_history(spark, tables_dir, FIRST_CUTOFF, snapshot_as_of))
+        previous = fs.latest_per_customer(history.where(F.col("EventTime") < cutoff))
+        snapshot = history.where(F.col("EventTime") == cutoff)
+    else:
+        snapshot = customer_features(load_sale_lines(spark, tables_dir, until=snapshot_as_of),
+                                     read_table(spark, tables_dir, "web_events"), snapshot_as_of)
     path = fs.write_version(fs.merge_latest(previous, snapshot), root)
     return spark.read.parquet(path).select(*FEATURE_ROW_COLUMNS)
 
