@@ -81,3 +81,17 @@ def test_feature_drift_monitor(spark, tables_root):
     assert all(r.psi == pytest.approx(0.0, abs=1e-12) for r in rows if r.EventTime == first)
     assert all(r.psi >= -1e-12 for r in rows)
     assert len({r.feature for r in rows}) == 11
+
+
+def test_batch_scoring_with_a_trained_pipeline(spark, tables_root, scratch):
+    from spendcast.operators import model as mdl
+    from spendcast.plans import scoring
+
+    d = os.path.join(tables_root, "sf0.001")
+    trained = training.TrainedModel(spark, d, trees=5)
+    mdl.save(trained.pipeline, f"{scratch}/model")
+    scorer = mdl.scorer(mdl.load(f"{scratch}/model"))
+    by_model = scoring.weekly_batch_scoring(spark, d, scorer=scorer, output_dir=f"{scratch}/model_run")
+    by_formula = scoring.weekly_batch_scoring(spark, d, output_dir=f"{scratch}/formula_run")
+    assert by_model.count() == by_formula.count() > 0
+    assert by_model.where("CLV_Prediction IS NULL").count() == 0
