@@ -127,9 +127,19 @@ def skipped_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skipped_report(accepted_requests(spark, tables_dir), fs.record_status(records))
 
 
-def scoring_request_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer IDs of every line of the request files without bad lines."""
-    return accepted_requests(spark, tables_dir)
+def scoring_request_parse(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Customer IDs of every line of the request files without bad lines.
+
+    Each file's verdict (lines, bad lines, passed) is written as JSON lines to
+    ``report_dir`` (a fresh folder when not given), so rejected files are
+    reported with their number of bad lines.
+    """
+    from spendcast.sources.files import write_json_lines
+    from spendcast.sources.requests import request_file_report as report
+
+    parsed = parse_request_lines(read_table(spark, tables_dir, "scoring_requests"))
+    write_json_lines(report(parsed).coalesce(1), report_dir or fresh_dir(spark, "request-report"))
+    return accepted_request_lines(parsed)
 
 
 def request_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
