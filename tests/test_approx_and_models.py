@@ -92,6 +92,8 @@ def test_batch_scoring_with_a_trained_pipeline(spark, tables_root, scratch):
     mdl.save(trained.pipeline, f"{scratch}/model")
     scorer = mdl.scorer(mdl.load(f"{scratch}/model"))
     by_model = scoring.weekly_batch_scoring(spark, d, scorer=scorer, output_dir=f"{scratch}/model_run")
+    saved = scoring.model_batch_scoring(spark, d, model_dir=f"{scratch}/model", output_dir=f"{scratch}/saved_run")
+    assert sorted(saved.collect()) == sorted(by_model.collect())
     by_formula = scoring.weekly_batch_scoring(spark, d, output_dir=f"{scratch}/formula_run")
     assert by_model.count() == by_formula.count() > 0
     assert by_model.where("CLV_Prediction IS NULL").count() == 0
