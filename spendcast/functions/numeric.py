@@ -1,4 +1,4 @@
-"""Numeric helpers: NaN handling, exact money sums, guarded ratios."""
+"""Numeric helpers: exact money sums and NaN-aware checks."""
 
 from __future__ import annotations
 
@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 MONEY = "decimal(20,2)"
 
 
-def nan_to_null(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(~F.isnan(c), c)
-
-
 def money(c: Column | str) -> Column:
     """Double amount -> exact decimal; NaN, infinity and null give null."""
     c = F.col(c) if isinstance(c, str) else c
@@ -22,16 +17,6 @@ def money(c: Column | str) -> Column:
     return finite.cast(MONEY)
 
 
-def as_double(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast("double")
-
-
-def positive_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator, null unless the denominator is positive."""
-    return F.when(denominator > 0, numerator / denominator)
-
-
 def is_number(c: Column) -> Column:
     """True when a double is neither null nor NaN."""
     return c.isNotNull() & ~F.isnan(c)

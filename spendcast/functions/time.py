@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 SALE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 MICROS_PER_DAY = 86_400_000_000
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def parse_utc_time(text: Column | str) -> Column:
@@ -64,13 +63,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(utc_day(ts).cast("int"))
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """Timestamp truncated to the start of its UTC clock hour."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-
-
 def as_utc(value: dt.datetime | dt.date | str) -> dt.datetime:
     """Normalise a cutoff given as datetime, date or ISO text to aware UTC."""
     if isinstance(value, str):

@@ -97,10 +97,6 @@ def assign_split(df: DataFrame, key: str = "CustomerID", test_share: float = 0.2
     return ranked.withColumn("split", F.when(F.col("_pos") <= cut, "test").otherwise("train")).drop("_u", "_pos")
 
 
-def rmse_column(y: str = "y", p: str = "p") -> Column:
-    return F.sqrt(F.avg(F.pow(F.col(y).cast("double") - F.col(p).cast("double"), 2)))
-
-
 def holdout_metrics(scored_split: DataFrame) -> DataFrame:
     """n, rmse and gini on the rows whose split is 'test'."""
     test = scored_split.where(F.col("split") == "test")

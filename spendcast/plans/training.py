@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from spendcast.operators import evaluation as ev
 from spendcast.operators import model as mdl
 from spendcast.operators.features import FEATURE_COLUMNS, FEATURE_ROW_COLUMNS, FEATURE_TYPES
-from spendcast.operators.report import build_report
+from spendcast.operators.report import build_report, write_report
 from spendcast.plans import features as pf
 from spendcast.session import fresh_dir
 from spendcast.sources.files import read_csv, write_csv
@@ -144,11 +144,13 @@ def robustness_check(spark: SparkSession, tables_dir: str, as_of=pf.DEFAULT_AS_O
 
 
 def clv_training_run(spark: SparkSession, tables_dir: str, as_of=pf.DEFAULT_AS_OF, trees: int = 150,
-                     critical_value: str = "DE", model_dir: str | None = None) -> DataFrame:
+                     critical_value: str = "DE", model_dir: str | None = None,
+                     report_dir: str | None = None) -> DataFrame:
     """Weekly training: table, split, scale, fit, evaluate, gate, save if accepted.
 
     Returns one row: the nested evaluation report of the new model, the gate
-    verdict and the saved model path (null when the gate rejects it).
+    verdict and the saved model path (null when the gate rejects it). The
+    row is also written as one JSON document to ``report_dir``.
     """
     m = TrainedModel(spark, tables_dir, as_of, trees=trees)
     scored = ev.checkpointed(m.scored())
@@ -173,13 +175,15 @@ def clv_training_run(spark: SparkSession, tables_dir: str, as_of=pf.DEFAULT_AS_O
     if gate["accepted"]:
         path = model_dir or fresh_dir(spark, "clv-model")
         mdl.save(m.pipeline, path)
-    return report.select(
+    result = report.select(
         "*",
         F.struct(F.lit(gate["rmse"]).cast("double").alias("rmse"), F.lit(gate["gini"]).cast("double").alias("gini"),
                  F.lit(gate["fairness_passed"]).cast("boolean").alias("fairness_passed"),
                  F.lit(gate["accepted"]).alias("accepted")).alias("release_gate"),
         F.lit(path).cast("string").alias("model_path"),
     )
+    write_report(result, report_dir or fresh_dir(spark, "training-report"))
+    return result
 
 
 # DuckDB statements of the same results with default parameters.
