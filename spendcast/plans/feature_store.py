@@ -88,7 +88,10 @@ def feature_latest_merge(spark: SparkSession, tables_dir: str, table: str | None
     cutoff = ts_literal(snapshot_as_of)
     previous = fs.read_latest_table(spark, root)
     if previous is None:
-        history = checkpointed(weekly_history(spark, tables_dir, FIRST_CUTOFF, snapshot_as_of))
+        new = as_utc(snapshot_as_of)
+        cuts = [c for c in weekly_cutoffs(FIRST_CUTOFF, new) if c < new] + [new]
+        history = checkpointed(feature_history(load_sale_lines(spark, tables_dir, until=new),
+                                               read_table(spark, tables_dir, "web_events"), cuts))
         previous = fs.latest_per_customer(history.where(F.col("EventTime") < cutoff))
         snapshot = history.where(F.col("EventTime") == cutoff)
     else:

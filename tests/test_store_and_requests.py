@@ -172,3 +172,18 @@ def test_dual_scores_with_stand_in_scorers(spark):
     rows = rows_df(spark, [feature_row(1, t, frequency=2, monetary=100.0, T=730, total_spend_90d=50.0)])
     r = dual_scores(rows, frequency_value_scorer, challenger_scorer).first()
     assert r.champion == 100.0 and r.challenger == pytest.approx(0.8 * 100.0 + 0.8 * 50.0)
+
+
+def test_merge_job_with_a_snapshot_off_the_weekly_grid(spark, tables_root, scratch):
+    import os
+
+    from spendcast.plans import feature_store as pfs
+    from spendcast.plans import features as pf
+
+    d = os.path.join(tables_root, "sf0.001")
+    when = "2023-07-05T00:00:00+00:00"
+    merged = pfs.feature_latest_merge(spark, d, table=f"{scratch}/latest", snapshot_as_of=when)
+    snapshot = pf.customer_features(spark, d, as_of=when)
+    got = {r.CustomerID: r for r in merged.collect()}
+    for r in snapshot.collect():
+        assert got[r.CustomerID] == r
