@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spendcast.functions.numeric import is_number
 from spendcast.functions.time import utc_date
 from spendcast.operators.ranking import exclusive_running_sums
+from spendcast.session import checkpointed
 
 DECILES = [round(0.1 * k, 1) for k in range(1, 10)]
 SHARE_FLOOR = 1e-6
@@ -99,8 +100,10 @@ def psi_by_run(runs: DataFrame, edges: list[float], expected: list[float]) -> Da
 def drift_report(prediction_log: DataFrame, baseline_run: str, model_version: str, edges_from: str = "exact") -> DataFrame:
     """PSI and severity of every run of ``model_version`` other than the baseline."""
     scores = distinct_scores(prediction_log)
-    base = (scores.where((F.col("run_id") == baseline_run) & is_number(F.col("CLV_Prediction")))
-            .select("CustomerID", F.col("CLV_Prediction").alias("p")))
+    # The baseline run is read by several passes (count, edges, shares), so it
+    # is filtered out of the whole log once and materialised.
+    base = checkpointed(scores.where((F.col("run_id") == baseline_run) & is_number(F.col("CLV_Prediction")))
+                        .select("CustomerID", F.col("CLV_Prediction").alias("p")))
     edges = exact_edges(base) if edges_from == "exact" else approx_edges(base)
     expected = baseline_shares(base, edges)
     runs = (scores.where((F.col("model_version") == model_version) & (F.col("run_id") != baseline_run))
