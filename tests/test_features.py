@@ -131,3 +131,25 @@ def test_history_equals_daily_features(spark, set_a):
         expected = sorted(feat.customer_features(lines, ev, c).collect())
         got = sorted(hist.where(hist.EventTime == c).collect())
         assert got == expected
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tables_root):
+    import os
+
+    from spendcast.plans import drift
+    from spendcast.plans import features as pf
+
+    d = os.path.join(tables_root, "sf0.001")
+
+    def snapshot():
+        return (sorted(tuple(r) for r in pf.customer_features(spark, d).drop("EventTime").collect()),
+                sorted(tuple(r) for r in drift.prediction_drift_monitor(spark, d).collect()))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
