@@ -95,6 +95,12 @@ class ChunkEncoder:
             self._learn(chunks, self.known)
             return b"".join(map(self.known.__getitem__, chunks))
 
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks from ``split_words``, which are not kept."""
+        known: dict[str, bytes] = {}
+        self._learn(chunks, known)
+        return [known[c] for c in chunks]
+
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids by the tokenizer's full path."""
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

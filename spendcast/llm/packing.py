@@ -139,8 +139,8 @@ def pack_documents(docs: DataFrame, limits: Limits = Limits(), end_id: int = 1,
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    columns = np.array(rows, np.int64).reshape(-1, 8).T
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in PIECES.split(", ")])
+    names = [c.split()[0] for c in PIECES.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(len(names))], names)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
