@@ -38,18 +38,25 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     padded = np.zeros(runs * RUN, np.uint64)
     padded[: len(ids)] = ids
     grid[:, :RUN] = padded.reshape(runs, RUN)
-    escape = grid >> np.uint64(60) > 0
+    escape = grid >= np.uint64(1 << 60)
     escaped = grid[escape]
     grid[escape] = np.arange(len(escaped), dtype=np.uint64)
 
+    # How many selectors are too narrow for each id, then the most over 1, 2, 4, ... ids from each place on.
+    narrow = np.zeros(grid.shape, np.uint8)
+    for count in COUNTS[1:]:
+        narrow += grid >= np.uint64(1 << (60 // int(count)))
+    narrow[escape] = len(COUNTS)
+    most = {1: narrow}
+    while 2 * (span := max(most)) <= widest:
+        most[2 * span] = most[span].copy()
+        np.maximum(most[span][:, :-span], most[span][:, span:], out=most[2 * span][:, :-span])
     # For each place, the selector that takes the most ids from there on.
-    selector, columns = np.full(grid.shape, len(COUNTS) - 1, np.uint8), np.arange(grid.shape[1], dtype=np.int32)
-    for s in range(len(COUNTS) - 2, 0, -1):
-        wide = (grid >> np.uint64(60 // COUNTS[s]) > 0) | escape
-        if not wide.all():
-            until = np.minimum.accumulate(np.where(wide, columns, 2 * RUN)[:, ::-1], axis=1)[:, ::-1]
-            selector[until - columns >= COUNTS[s]] = s
-    selector[escape] = 0
+    selector = np.zeros((runs, RUN), np.uint8)
+    for s in range(len(COUNTS) - 1, 0, -1):
+        span = 1 << (int(COUNTS[s]).bit_length() - 1)
+        rest = COUNTS[s] - span
+        selector[np.maximum(most[span][:, :RUN], most[span][:, rest : rest + RUN]) < s] = s
 
     # Walk all runs at once, word by word.
     at, row, steps = np.zeros(runs, np.int64), np.arange(runs), []
