@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendcast.llm import gru
 
@@ -39,14 +40,14 @@ def sample_labelled(docs: DataFrame, per_language: int, excerpt: int) -> list[tu
     return sorted(map(tuple, chosen.limit(2 * per_language * len(sizes)).collect()))
 
 
-def identify_languages(docs: DataFrame, labelled: DataFrame | None = None, per_language: int = 500, excerpt: int = 1500, hidden: int = 8) -> DataFrame:
+def identify_languages(docs: DataFrame, labelled: DataFrame | None = None, per_language: int = 500, excerpt: int = 1500, hidden: int = 8, carry: bool = False) -> DataFrame:
     """doc_id, held_out, lang_pred and score for each row of ``docs`` (doc_id, text).
 
     ``labelled`` (doc_id, text, lang; by default ``docs`` itself) gives the
     languages and the training sample of about ``per_language`` excerpts each.
     A text that is null or has no letter gets ``und`` and score 0, and so does
     every text if no labelled row exists. Repeated rows each give a row; a row
-    without doc_id is scored too; other columns are not read.
+    without doc_id is scored too; other columns are not read, but ``carry`` adds each whole row as ``row``.
     """
     sample = sample_labelled(docs if labelled is None else labelled, per_language, excerpt)
     languages = sorted({lang for lang, _ in sample})
@@ -66,10 +67,16 @@ def identify_languages(docs: DataFrame, labelled: DataFrame | None = None, per_l
                     chances = gru.pooled(model.value, [_bytes(texts[k]) for k in known])
                     for k, chance in zip(known, chances, strict=True):
                         names[k], scores[k] = languages[int(chance.argmax())], min(1.0, float(chance.max()))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), *part.columns[2:]], ["doc_id", "lang_pred", "score", *part.schema.names[2:]])
 
-    predicted = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
-    return predicted.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *whole_rows(carry))
+    schema = StructType([*StructType.fromDDL("doc_id long, lang_pred string, score double"), *rows.schema[2:]])
+    return rows.mapInArrow(predict, schema).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", *rows.columns[2:])
+
+
+def whole_rows(carry: bool) -> list[Column]:
+    """The whole row as one column, if it is to be carried along."""
+    return [F.struct("*").alias("row")] if carry else []
 
 
 def _bytes(text: str) -> bytes:

@@ -18,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendcast.llm.grammar import CLAUSE, CLAUSES, INSULT, NOT, OUTCOMES, SAID, SENTENCE, TARGET, THREAT
-from spendcast.llm.language_id import held_out
+from spendcast.llm.language_id import held_out, whole_rows
 
 # Function words in English, French, German and Spanish.
 WORDS = {
@@ -131,12 +132,15 @@ def fit_weights(totals: np.ndarray, toxic: np.ndarray, penalty: float = 0.1) ->
     return w
 
 
-def train(labelled: DataFrame, most_documents: int = 20_000) -> ToxicityModel:
-    """Learn from at most about ``most_documents`` rows of ``labelled`` (doc_id, text, toxic), drawn by doc_id."""
-    labelled = labelled.where(F.col("toxic").isin(0, 1)).select("doc_id", "text", F.col("toxic").cast("int"))
-    share = most_documents / max(labelled.count(), 1)
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+def train(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000) -> ToxicityModel:
+    """Learn from about ``most_documents`` labelled rows of ``docs`` at most, drawn by doc_id.
+
+    The drawn labels are few enough to be sent to the documents, so no text is shuffled.
+    """
+    labels = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
+    share = most_documents / max(labels.count(), 1)
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * most_documents)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     lexicon = learn_lexicon(labelled)
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,26 +152,28 @@ def train(labelled: DataFrame, most_documents: int = 20_000) -> ToxicityModel:
     return ToxicityModel(lexicon, fit_weights(np.array([r["totals"] for r in rows]).reshape(-1, len(OUTCOMES)), np.array([r["toxic"] for r in rows])))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, carry: bool = False) -> DataFrame:
     """doc_id, held_out, score and predicted for each row of ``docs`` (doc_id, text).
 
     ``labels`` (doc_id, toxic) marks some documents; the held-out third is
     never learned from. Null and empty texts match nothing and get the lowest
     usual score, and so does every text if no usable label exists. Repeated
-    rows each give a row; other columns are not read.
+    rows each give a row; other columns are not read, but ``carry`` adds each
+    whole row as ``row``.
     """
-    own = labels.select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    model = train(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text").join(own, "doc_id"))
+    model = train(docs, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(model.lexicon)
         for batch in batches:
             totals = np.array([reader.totals(t.as_py()) for t in batch.column(1)]).reshape(-1, len(OUTCOMES))
             scores = 1 / (1 + np.exp(-np.clip(totals @ model.weights[:-1] + model.weights[-1], -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), *batch.columns[2:]], ["doc_id", "score", *batch.schema.names[2:]])
 
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *whole_rows(carry))
+    scored = rows.mapInArrow(score, StructType([*StructType.fromDDL("doc_id long, score double"), *rows.schema[2:]]))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, *rows.columns[2:])
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
