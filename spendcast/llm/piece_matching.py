@@ -63,7 +63,7 @@ def piece_ranges(codes: np.ndarray, order: np.ndarray, pieces: np.ndarray) -> tu
 class PieceEncoder:
     """Encodes and decodes with a SentencePiece BPE model; remembers a bounded number of stretches."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 400_000):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
@@ -78,7 +78,7 @@ class PieceEncoder:
         self.depth = int(self.lengths.max())
         self.codes = np.array([[*map(ord, p), *[-1] * (self.depth - len(p))] for p in long])
         self.known: dict[str, bytes] = {}
-        self.beside: dict[tuple[int, int], bool] = {}
+        self.beside: dict[int, bool] = {}  # by both ids in one number
         self.most = most
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -90,7 +90,7 @@ class PieceEncoder:
         begin, size = 0, 0
         for k, stretch in enumerate(new):  # so many characters at a time
             size += len(stretch) + 1
-            if size > 2_000_000 or k == len(new) - 1:
+            if size > 1_000_000 or k == len(new) - 1:
                 self._relax(new[begin : k + 1])
                 begin, size = k + 1, 0
         return [b"".join(map(self.known.__getitem__, stretches)) for stretches in split]
@@ -114,7 +114,7 @@ class PieceEncoder:
         ends, begins, ids = ends[by_end], begins[by_end].tolist(), self.long_ids[piece[by_end]].tolist()
         first = np.searchsorted(ends, np.arange(len(codes) + 2)).tolist()
         at, beside, plain = 0, self.beside, self.plain
-        if len(beside) > 2_000_000:
+        if len(beside) > 1_000_000:
             beside.clear()
         for stretch in stretches:
             last, back = [0] * (len(stretch) + 1), [0] * (len(stretch) + 1)
@@ -122,10 +122,10 @@ class PieceEncoder:
                 for edge in range(first[at + end], first[at + end + 1]):
                     start, right = begins[edge] - at, ids[edge]
                     if start > 0:
-                        pair = last[start], right
+                        pair = (last[start] << 32) + right
                         whole = beside.get(pair)
                         if whole is None:
-                            whole = beside[pair] = self._stay_apart(*pair)
+                            whole = beside[pair] = self._stay_apart(last[start], right)
                         if not whole:
                             continue
                     last[end], back[end] = right, start
