@@ -18,7 +18,7 @@ from spendcast.sources.tables import SCHEMAS
 TEXT_FIELDS = "event_id string, session_id string, event_timestamp string, event_type string, page string"
 EVENT_COLUMNS = ["event_id", "CustomerID", "session_id", "event_timestamp", "session_duration_seconds",
                  "event_type", "page"]
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def is_json_object(payload: Column) -> Column:
