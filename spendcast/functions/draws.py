@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 TWO_POW_32 = 4294967296.0
 
 
+def seeded_digits(key: Column | str, salt: str, seed: int = 42) -> Column:
+    """The draw of a key as 8 lower-case hex digits."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.substring(F.md5(F.concat(F.lit(f"{salt}:{seed}:"), key.cast("string"))), 1, 8)
+
+
 def seeded_uniform(key: Column | str, salt: str, seed: int = 42) -> Column:
     """Uniform draw in (0, 1) from the key's decimal text."""
-    key = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{salt}:{seed}:"), key.cast("string")))
-    x = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    x = F.conv(seeded_digits(key, salt, seed), 16, 10).cast("bigint")
     return (x.cast("double") + F.lit(0.5)) / F.lit(TWO_POW_32)
 
 

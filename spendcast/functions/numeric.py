@@ -1,20 +1,15 @@
-"""Numeric helpers: exact money sums and NaN-aware checks."""
+"""Numeric helpers: NaN-aware values and checks."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sale amounts carry cents; summing them as decimals makes totals exact and
-# independent of the order in which partitions are combined.
-MONEY = "decimal(20,2)"
 
-
-def money(c: Column | str) -> Column:
-    """Double amount -> exact decimal; NaN, infinity and null give null."""
+def number_or_null(c: Column | str) -> Column:
+    """A double unchanged, with NaN as null, so that sums leave it out."""
     c = F.col(c) if isinstance(c, str) else c
-    finite = F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
-    return finite.cast(MONEY)
+    return F.when(~F.isnan(c), c)
 
 
 def is_number(c: Column) -> Column:

@@ -20,12 +20,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.draws import seeded_uniform
+from spendcast.functions.draws import seeded_digits
 from spendcast.functions.numeric import is_number
-from spendcast.operators.ranking import exclusive_running_sums, ordered_running_sums, positions
+from spendcast.operators.ranking import exclusive_running_sums, ordered_running_sums
 from spendcast.session import checkpointed
 
 SLICE_COLUMNS = ("country", "acquisition_channel")
+# Limits of a model fit for release.
+MAX_RMSE = 250.0
+MIN_GINI = 0.3
 
 
 def _gini_expr(n: Column, s: Column, ry: Column) -> Column:
@@ -88,13 +91,30 @@ def assign_split(df: DataFrame, key: str = "CustomerID", test_share: float = 0.2
     """Seeded split with exact sizes: the ceil(share * n) smallest draws are test.
 
     Draws come from the key, so the split does not depend on row order or
-    partitioning. Adds a ``split`` column ('test' or 'train').
+    partitioning. ``key`` is unique. Adds a ``split`` column ('test' or
+    'train'). No row is ranked: counts per leading digits of the draw, then
+    per whole draw, find the last test row, and each row is compared with it.
     """
-    n = df.count()
-    cut = test_count(n, test_share)
-    with_u = df.withColumn("_u", seeded_uniform(key, salt, seed))
-    ranked = positions(with_u, "_u", key, descending=False, name="_pos")
-    return ranked.withColumn("split", F.when(F.col("_pos") <= cut, "test").otherwise("train")).drop("_u", "_pos")
+    digits = seeded_digits(key, salt, seed)
+    by_prefix = df.groupBy(F.substring(digits, 1, 4).alias("d")).count().orderBy("d").collect()
+    left = test_count(sum(r["count"] for r in by_prefix), test_share)
+    prefix, left = _last_taken(by_prefix, left)
+    if prefix is None:
+        return df.withColumn("split", F.lit("train"))
+    inside = df.where(F.substring(digits, 1, 4) == prefix)
+    draw, left = _last_taken(inside.groupBy(digits.alias("d")).count().orderBy("d").collect(), left)
+    last_key = inside.where(digits == draw).select(key).orderBy(key).limit(left).agg(F.max(key)).first()[0]
+    test = (digits < draw) | ((digits == draw) & (F.col(key) <= F.lit(last_key)))
+    return df.withColumn("split", F.when(test, "test").otherwise("train"))
+
+
+def _last_taken(counts: list, wanted: int):
+    """The group holding the ``wanted``-th row, and that row's place inside it."""
+    for group in counts:
+        if wanted <= group["count"]:
+            return (group["d"], wanted) if wanted else (None, 0)
+        wanted -= group["count"]
+    return None, 0
 
 
 def holdout_metrics(scored_split: DataFrame) -> DataFrame:
@@ -208,7 +228,7 @@ def regression_suite(cases: DataFrame, predictions: DataFrame) -> DataFrame:
     return agg.withColumn("verdict", verdict)
 
 
-def release_gate(rmse, gini_value, fairness_passed, max_rmse: float = 250.0, min_gini: float = 0.3) -> dict:
+def release_gate(rmse, gini_value, fairness_passed, max_rmse: float = MAX_RMSE, min_gini: float = MIN_GINI) -> dict:
     """Accept when rmse <= max_rmse, gini >= min_gini and fairness passed.
 
     Takes the three collected metrics; a null or NaN metric rejects.

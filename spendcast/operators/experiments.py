@@ -4,17 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.draws import seeded_uniform
 from spendcast.functions.numeric import is_number
 from spendcast.operators.ranking import positions
 
-# Largest list that is cut with a sort-and-limit (each task keeps only its
-# own top rows); longer lists are ranked with the bucketed global rank.
-TOP_K_LIMIT = 100_000
-
 
 def ab_assignment(customers: DataFrame, seed: int = 42, salt: str = "ab", share_control: float = 0.5) -> DataFrame:
     """control when the seeded draw is below ``share_control``, else treatment.
@@ -52,15 +48,7 @@ def top_customers(scores: DataFrame, n: int) -> DataFrame:
 
     Input (CustomerID, p); output (CustomerID, score, rank).
     """
-    if n <= 0:
-        return scores.select("CustomerID", F.col("p").alias("score"),
-                             F.lit(1).alias("rank")).where(F.lit(False))
-    order = [F.col("p").desc(), F.col("CustomerID").asc()]
-    if n <= TOP_K_LIMIT:
-        top = scores.orderBy(*order).limit(n)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    else:
-        ranked = positions(scores, "p", "CustomerID", descending=True, name="rank").where(F.col("rank") <= n)
+    ranked = positions(scores, "p", "CustomerID", descending=True, name="rank").where(F.col("rank") <= n)
     return ranked.select("CustomerID", F.col("p").alias("score"), F.col("rank").cast("int"))
 
 
@@ -83,10 +71,10 @@ def dual_score(prediction_log: DataFrame, champion_version: str = "clv-gbt-v7",
                challenger_version: str = "clv-gbt-v8") -> DataFrame:
     """Champion and challenger predictions side by side per (week, customer).
 
-    The week is the date in the run id. Only customers scored by both
+    The week is the date in the run id; runs without one are left out. Only customers scored by both
     models in a week appear; null predictions stay null.
     """
-    week = F.to_date(F.regexp_extract("run_id", r"(\d{8})", 1), "yyyyMMdd").alias("week")
+    week = F.try_to_date(F.regexp_extract("run_id", r"(\d{8})", 1), "yyyyMMdd").alias("week")
 
     def side(version: str, name: str) -> DataFrame:
         return (prediction_log.where(F.col("model_version") == version)

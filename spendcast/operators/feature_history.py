@@ -1,26 +1,34 @@
 """Feature snapshots for many cutoffs in one pass.
 
 Rebuilding a history of weekly snapshots one cutoff at a time would read
-every sale line once per cutoff. Here each line is read once:
+every sale line once per cutoff. Here each line and event is read once. The
+bounds of all windows cut time into *spans*; everything in one span belongs
+to the same windows, so lines are first summed per (customer, invoice, span)
+and events per (customer, session, span), and only those sums are copied to
+the cutoffs that need them:
 
 - cumulative features (first and last purchase, invoices, spend) are summed
-  per customer and *cutoff bucket* (the first cutoff at or after the line)
+  per customer and *cutoff bucket* (the first cutoff at or after the span)
   and then carried forward to every later cutoff;
-- trailing-window features join each (customer, invoice, time) row only to
-  the cutoffs whose window contains it, at most ``90 / step`` of them;
-- behaviour joins each event only to the cutoffs whose 90-day window holds it.
+- trailing-window features and behaviour join each sum only to the cutoffs
+  whose 90-day window holds its span, at most ``90 / step`` of them.
 
-The result equals ``features.customer_features`` at every cutoff.
+Times are compared as microseconds since 1970, so a day has 24 hours
+whatever the session's time zone. The result equals
+``features.customer_features`` at every cutoff.
+
+Lines and events may carry ``known_day``, the UTC day on which they arrived;
+a cutoff then sees only what had arrived by the end of its own day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcast.functions.time import as_utc, ts_literal, utc_day
+from spendcast.functions.time import MICROS_PER_DAY, as_utc, ts_literal, utc_day
 from spendcast.operators.features import (
     ADD_TO_CART,
     BEHAVIOUR_DAYS,
@@ -29,92 +37,110 @@ from spendcast.operators.features import (
     PURCHASE_WINDOWS,
 )
 from spendcast.session import checkpointed
-from spendcast.sources.sale_lines import distinct_lines_by_invoice
+from spendcast.sources.sale_lines import distinct_lines
+
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _micros(instant: dt.datetime) -> int:
+    return (instant - _EPOCH) // dt.timedelta(microseconds=1)
+
+
+def _longs(values: list[int]) -> Column:
+    return F.array(*[F.lit(v).cast("bigint") for v in values])
+
+
+def _span(micros: Column, cuts: list[int], days: tuple[int, ...]) -> Column:
+    """Number of window bounds passed at ``micros``; windows include both ends."""
+    bounds = {c + 1 for c in cuts} | {c - n * MICROS_PER_DAY for c in cuts for n in days}
+    return F.size(F.filter(_longs(sorted(bounds)), lambda b: b <= micros))
 
 
-def _cutoff_array(cutoffs: list[dt.datetime]):
-    return F.array(*[ts_literal(c) for c in cutoffs])
+def _holding(micros: Column, cuts: list[int], days: int) -> Column:
+    """The cutoffs from number ``known`` on whose window of ``days`` holds ``micros``."""
+    return F.filter(_longs(cuts), lambda a, i: (
+        (a >= micros) & (a - F.lit(days * MICROS_PER_DAY) <= micros) & (i >= F.col("known"))))
 
 
-def _days(n: int):
-    return F.make_dt_interval(F.lit(n))
+def _known(rows: DataFrame, cuts: list[int]) -> Column:
+    """Number of the first cutoff that sees a row."""
+    if "known_day" not in rows.columns:
+        return F.lit(0)
+    return F.size(F.filter(_longs([c // MICROS_PER_DAY for c in cuts]), lambda day: day < F.col("known_day")))
 
 
 def feature_history(lines: DataFrame, events: DataFrame, cutoffs) -> DataFrame:
     """One feature row per (customer, cutoff); ``EventTime`` is the cutoff."""
-    cuts = sorted(as_utc(c) for c in cutoffs)
-    if not cuts:
+    instants = sorted({as_utc(c) for c in cutoffs})
+    if not instants:
         raise ValueError("at least one cutoff is needed")
-    arr = _cutoff_array(cuts)
-    last = ts_literal(cuts[-1])
-    longest = max(PURCHASE_WINDOWS)
-
-    d = distinct_lines_by_invoice(lines.where(F.col("ts") <= last))
-    # Rows per (customer, invoice, time), combined map-side before the shuffle.
-    # Both the cumulative and the trailing-window branches read them, so they
-    # are materialised once rather than shuffling the sale lines twice.
-    timed = checkpointed(d.groupBy("CustomerID", "InvoiceNo", "ts").agg(F.sum("amount").alias("amount")))
-
-    # Cumulative part: bucket = index of the first cutoff at or after the line.
-    bucket = F.size(F.filter(arr, lambda a: a < F.col("ts")))
-    per_bucket = timed.withColumn("b", bucket).groupBy("CustomerID", "InvoiceNo", "b").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("amount").alias("spend"))
+    cuts = [_micros(c) for c in instants]
+    us = F.unix_micros("ts")
+
+    # Both the cumulative and the trailing-window branches read these sums, so
+    # they are materialised once rather than shuffling the sale lines twice.
+    spans = checkpointed(
+        distinct_lines(lines.where(F.col("ts") <= ts_literal(instants[-1])))
+        .groupBy("CustomerID", "InvoiceNo", _span(us, cuts, PURCHASE_WINDOWS).alias("span"),
+                 _known(lines, cuts).alias("known"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("amount").alias("spend"))
+        .withColumn("us", F.unix_micros("first_ts")))
+
+    # Cumulative part: bucket = index of the first cutoff at or after the span.
+    bucket = F.greatest(F.size(F.filter(_longs(cuts), lambda a: a < F.col("us"))), F.col("known"))
+    sums = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("spend").alias("spend")]
     first_bucket = F.min("b").over(Window.partitionBy("CustomerID", "InvoiceNo"))
-    per_bucket = per_bucket.withColumn("new_invoice", (F.col("b") == first_bucket).cast("int"))
-    by_bucket = per_bucket.groupBy("CustomerID", "b").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-        F.sum("new_invoice").alias("new_invoices"), F.sum("spend").alias("spend"))
+    by_bucket = (spans.groupBy("CustomerID", "InvoiceNo", bucket.alias("b")).agg(*sums)
+                 .withColumn("new_invoice", (F.col("b") == first_bucket).cast("int"))
+                 .where(F.col("b") < len(cuts))
+                 .groupBy("CustomerID", "b").agg(*sums, F.sum("new_invoice").alias("new_invoices")))
     carried = by_bucket.withColumn("j", F.explode(F.sequence(F.col("b"), F.lit(len(cuts) - 1))))
-    cumulative = carried.groupBy("CustomerID", "j").agg(
+    cumulative = carried.groupBy("CustomerID", _longs(cuts)[F.col("j")].alias("cut")).agg(
         F.min("first_ts").alias("first_purchase"), F.max("last_ts").alias("last_purchase"),
-        F.sum("new_invoices").alias("frequency"), F.sum("spend").alias("total_spend"),
-    ).withColumn("EventTime", arr[F.col("j")]).drop("j")
+        F.sum("new_invoices").alias("frequency"), F.sum("spend").alias("total_spend"))
 
-    # Trailing windows: each timed row meets only the cutoffs whose window holds it.
-    in_window = F.filter(arr, lambda a: (a >= F.col("ts")) & (a <= F.col("ts") + _days(longest)))
-    touched = timed.withColumn("EventTime", F.explode(in_window))
-    inv_aggs = []
+    # Trailing windows: each sum meets only the cutoffs whose window holds it.
+    touched = spans.withColumn("cut", F.explode(_holding(F.col("us"), cuts, max(PURCHASE_WINDOWS))))
+    per_invoice_aggs, per_customer_aggs = [], []
     for n in PURCHASE_WINDOWS:
-        inside = F.col("ts") >= F.col("EventTime") - _days(n)
-        inv_aggs += [F.max(inside).alias(f"in_{n}d"), F.sum(F.when(inside, F.col("amount"))).alias(f"s_{n}d")]
-    per_invoice = touched.groupBy("CustomerID", "EventTime", "InvoiceNo").agg(*inv_aggs)
-    trailing = per_invoice.groupBy("CustomerID", "EventTime").agg(*[
-        agg for n in PURCHASE_WINDOWS for agg in (
-            F.count_if(f"in_{n}d").alias(f"purchase_count_{n}d"),
-            F.coalesce(F.sum(f"s_{n}d").cast("double"), F.lit(0.0)).alias(f"total_spend_{n}d"))
-    ])
-
-    behaviour = _behaviour_history(events, cuts, arr)
-
-    rows = cumulative.join(trailing, ["CustomerID", "EventTime"], "left").join(
-        behaviour, ["CustomerID", "EventTime"], "left")
+        inside = F.col("us") >= F.col("cut") - F.lit(n * MICROS_PER_DAY)
+        per_invoice_aggs += [F.max(inside).alias(f"in_{n}d"), F.sum(F.when(inside, F.col("spend"))).alias(f"s_{n}d")]
+        per_customer_aggs += [F.count_if(f"in_{n}d").alias(f"purchase_count_{n}d"),
+                              F.coalesce(F.sum(f"s_{n}d"), F.lit(0.0)).alias(f"total_spend_{n}d")]
+    trailing = (touched.groupBy("CustomerID", "cut", "InvoiceNo").agg(*per_invoice_aggs)
+                .groupBy("CustomerID", "cut").agg(*per_customer_aggs))
+
+    rows = cumulative.join(trailing, ["CustomerID", "cut"], "left").join(
+        _behaviour_history(events, instants, cuts), ["CustomerID", "cut"], "left").withColumn(
+        "EventTime", F.timestamp_micros("cut"))
     derived = {
         "recency": utc_day("last_purchase") - utc_day("first_purchase"),
-        "monetary": F.col("total_spend").cast("double") / F.col("frequency"),
+        "monetary": F.col("total_spend") / F.col("frequency"),
         "T": utc_day("EventTime") - utc_day("first_purchase"),
     }
-    cols = [F.col("CustomerID")]
-    for c in FEATURE_COLUMNS:
-        value = derived.get(c, F.col(c))
-        cols.append(F.coalesce(value.cast(FEATURE_TYPES[c]), F.lit(0).cast(FEATURE_TYPES[c])).alias(c))
-    return rows.select(*cols, "EventTime")
-
-
-def _behaviour_history(events: DataFrame, cuts: list[dt.datetime], arr) -> DataFrame:
-    lo = ts_literal(cuts[0] - dt.timedelta(days=BEHAVIOUR_DAYS))
-    hi = ts_literal(cuts[-1])
-    ev = events.where(F.col("CustomerID").isNotNull() & (F.col("event_timestamp") >= lo)
-                      & (F.col("event_timestamp") <= hi)).select(
-        "CustomerID", "session_id", "event_id", "event_timestamp", "session_duration_seconds", "event_type")
-    distinct_events = ev.distinct()
-    holding = F.filter(arr, lambda a: (a >= F.col("event_timestamp"))
-                       & (a <= F.col("event_timestamp") + _days(BEHAVIOUR_DAYS)))
-    touched = distinct_events.withColumn("EventTime", F.explode(holding))
-    sessions = touched.groupBy("CustomerID", "session_id", "EventTime").agg(
-        F.sum("session_duration_seconds").alias("duration_sum"),
-        F.count("session_duration_seconds").alias("duration_n"),
-        F.count_if(F.col("event_type") == F.lit(ADD_TO_CART)).alias("add_to_cart"))
-    return sessions.groupBy("CustomerID", "EventTime").agg(
+    return rows.select("CustomerID", *[
+        F.coalesce(derived.get(c, F.col(c)).cast(FEATURE_TYPES[c]), F.lit(0).cast(FEATURE_TYPES[c])).alias(c)
+        for c in FEATURE_COLUMNS], "EventTime")
+
+
+def _behaviour_history(events: DataFrame, instants: list[dt.datetime], cuts: list[int]) -> DataFrame:
+    us = F.unix_micros("event_timestamp")
+    earliest = ts_literal(instants[0] - dt.timedelta(days=BEHAVIOUR_DAYS))
+    in_range = (F.col("CustomerID").isNotNull() & (F.col("event_timestamp") >= earliest)
+                & (F.col("event_timestamp") <= ts_literal(instants[-1])))
+    spans = (events.where(in_range)
+             .select("CustomerID", "session_id", "event_id", "event_timestamp", "session_duration_seconds", "event_type",
+                     _known(events, cuts).alias("known"))
+             .distinct()
+             .groupBy("CustomerID", "session_id", _span(us, cuts, (BEHAVIOUR_DAYS,)).alias("span"), "known")
+             .agg(F.min(us).alias("us"),
+                  F.sum("session_duration_seconds").alias("duration_sum"),
+                  F.count("session_duration_seconds").alias("duration_n"),
+                  F.count_if(F.col("event_type") == F.lit(ADD_TO_CART)).alias("add_to_cart")))
+    sessions = (spans.withColumn("cut", F.explode(_holding(F.col("us"), cuts, BEHAVIOUR_DAYS)))
+                .groupBy("CustomerID", "session_id", "cut")
+                .agg(*[F.sum(c).alias(c) for c in ("duration_sum", "duration_n", "add_to_cart")]))
+    return sessions.groupBy("CustomerID", "cut").agg(
         F.count("session_id").alias("total_sessions_90d"),
         F.try_divide(F.sum("duration_sum").cast("double"), F.sum("duration_n")).alias("avg_session_duration_90d"),
         F.sum("add_to_cart").alias("add_to_cart_count_90d"))

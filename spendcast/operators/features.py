@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.time import add_months, as_utc, ts_literal, utc_day
-from spendcast.sources.sale_lines import distinct_lines_by_invoice
+from spendcast.sources.sale_lines import distinct_lines
 
 FEATURE_COLUMNS = [
     "recency", "frequency", "monetary", "T",
@@ -56,13 +56,13 @@ def purchase_summary(lines: DataFrame, as_of, windows=PURCHASE_WINDOWS, label_mo
 
     ``lines`` is the output of ``sale_lines`` (copies not yet removed).
     Columns: CustomerID, first_purchase, last_purchase, frequency,
-    total_spend (decimal, null when every price is null), and for each
-    window N purchase_count_{N}d and spend_{N}d (decimal). With
+    total_spend (null when every price is null), and for each
+    window N purchase_count_{N}d and spend_{N}d. With
     ``label_months`` also ``future_spend``: spend in (A, A + months].
     """
     a = as_utc(as_of)
     upper = add_months(a, label_months) if label_months else a
-    d = distinct_lines_by_invoice(lines.where(F.col("ts") <= ts_literal(upper)))
+    d = distinct_lines(lines.where(F.col("ts") <= ts_literal(upper)))
     past = F.col("ts") <= ts_literal(a)
     invoice_aggs = [
         F.min(F.when(past, F.col("ts"))).alias("first_ts"),

@@ -1,8 +1,10 @@
 """Feature-store jobs: daily publish, history backfill, latest/as-of reads,
 latest-table merge, record encoding, lookup for scoring and skipped report.
 
-``store`` arguments name folders on shared storage; when omitted a fresh
-folder under the session's checkpoint root is used.
+Jobs that publish take ``store``, a folder on shared storage; when omitted a
+fresh folder under the session's checkpoint root is used. Jobs that read the
+latest features take the ``store`` that a publishing job wrote; without one
+they build the one snapshot that holds the answer from the raw tables.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def daily_feature_publish(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     root = _store(spark, store, "feature-store")
     feats = customer_features(load_sale_lines(spark, tables_dir, until=as_of),
                               read_table(spark, tables_dir, "web_events"), as_of)
-    rows = fs.write_snapshots(feats, f"{root}/snapshots")
+    rows = fs.write_snapshots(feats, f"{root}/snapshots", [as_of])
     day = as_utc(as_of).date()
     log = spark.createDataFrame([(day, rows, dt.datetime.now(dt.timezone.utc))], PUBLISH_LOG_SCHEMA)
     log.write.mode("append").parquet(f"{root}/_publish_log")
@@ -59,19 +61,35 @@ def feature_history_backfill(spark: SparkSession, tables_dir: str, first=FIRST_C
                              store: str | None = None) -> DataFrame:
     """Rebuild one snapshot partition per weekly cutoff; reruns replace only those dates."""
     root = _store(spark, store, "feature-store")
-    fs.write_snapshots(weekly_history(spark, tables_dir, first, last), f"{root}/snapshots")
+    fs.write_snapshots(weekly_history(spark, tables_dir, first, last), f"{root}/snapshots", weekly_cutoffs(first, last))
     history = fs.read_history(spark, f"{root}/snapshots")
     return fs.snapshots_between(history, first, last).select(*FEATURE_ROW_COLUMNS)
 
 
-def feature_table_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_features(spark: SparkSession, tables_dir: str, as_of=LAST_CUTOFF, store: str | None = None) -> DataFrame:
+    """Each customer's newest weekly snapshot row at or before ``as_of``.
+
+    A customer in one snapshot is in every later one, so without a ``store``
+    only the newest cutoff up to ``as_of`` is built.
+    """
+    if store:
+        return fs.as_of_rows(fs.read_history(spark, f"{store}/snapshots"), as_of)
+    cutoffs = [c for c in weekly_cutoffs(FIRST_CUTOFF, LAST_CUTOFF) if c <= as_utc(as_of)]
+    newest = (cutoffs or [as_utc(FIRST_CUTOFF)])[-1]
+    rows = customer_features(load_sale_lines(spark, tables_dir, until=newest),
+                             read_table(spark, tables_dir, "web_events"), newest)
+    return rows if cutoffs else rows.where(F.lit(False))
+
+
+def feature_table_latest(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Each customer's newest row over the weekly snapshot history."""
-    return fs.latest_per_customer(weekly_history(spark, tables_dir))
+    return latest_features(spark, tables_dir, store=store)
 
 
-def feature_table_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_POINT_IN_TIME) -> DataFrame:
+def feature_table_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_POINT_IN_TIME,
+                        store: str | None = None) -> DataFrame:
     """Each customer's newest snapshot row at or before ``as_of``."""
-    return fs.as_of_rows(weekly_history(spark, tables_dir), as_of)
+    return latest_features(spark, tables_dir, as_of, store)
 
 
 def feature_latest_merge(spark: SparkSession, tables_dir: str, table: str | None = None,
@@ -80,19 +98,18 @@ def feature_latest_merge(spark: SparkSession, tables_dir: str, table: str | None
 
     The stored latest table is replaced by a new complete version; the merged
     table is returned as read from that version. When ``table`` has no
-    version yet, the previous latest table comes from the weekly snapshots
-    before the new cutoff; those and the new snapshot are then computed in
-    one pass over the raw tables.
+    version yet, the previous latest table is the weekly snapshot before the
+    new cutoff; both are then computed in one pass over the raw tables.
     """
     root = table or fresh_dir(spark, "latest-features")
     cutoff = ts_literal(snapshot_as_of)
     previous = fs.read_latest_table(spark, root)
     if previous is None:
         new = as_utc(snapshot_as_of)
-        cuts = [c for c in weekly_cutoffs(FIRST_CUTOFF, new) if c < new] + [new]
+        cuts = [c for c in weekly_cutoffs(FIRST_CUTOFF, new) if c < new][-1:] + [new]
         history = checkpointed(feature_history(load_sale_lines(spark, tables_dir, until=new),
                                                read_table(spark, tables_dir, "web_events"), cuts))
-        previous = fs.latest_per_customer(history.where(F.col("EventTime") < cutoff))
+        previous = history.where(F.col("EventTime") < cutoff)
         snapshot = history.where(F.col("EventTime") == cutoff)
     else:
         snapshot = customer_features(load_sale_lines(spark, tables_dir, until=snapshot_as_of),
@@ -101,32 +118,31 @@ def feature_latest_merge(spark: SparkSession, tables_dir: str, table: str | None
     return spark.read.parquet(path).select(*FEATURE_ROW_COLUMNS)
 
 
-def feature_record_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_record_encode(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The latest feature rows as (CustomerID, FeatureName, ValueAsString) records."""
-    return fs.encode_records(feature_table_latest(spark, tables_dir))
+    return fs.encode_records(latest_features(spark, tables_dir, store=store))
 
 
-def feature_record_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_record_decode(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Records decoded back to ordered numeric rows; bad customers left out."""
-    return fs.decode_records(feature_record_encode(spark, tables_dir))
+    return fs.decode_records(feature_record_encode(spark, tables_dir, store))
 
 
 def accepted_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_request_lines(parse_request_lines(read_table(spark, tables_dir, "scoring_requests")))
 
 
-def feature_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_lookup(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Latest feature row for every accepted request line; unknown IDs give no row."""
-    latest = fs.latest_per_customer(weekly_history(spark, tables_dir))
-    return accepted_requests(spark, tables_dir).join(latest, "CustomerID").select(
-        "request_line_id", *FEATURE_ROW_COLUMNS)
+    return accepted_requests(spark, tables_dir).join(
+        latest_features(spark, tables_dir, store=store), "CustomerID").select("request_line_id", *FEATURE_ROW_COLUMNS)
 
 
-def skipped_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def skipped_customers(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Requested customers that cannot be scored, with the reason, per request file."""
     from spendcast.operators.scoring import skipped_report
 
-    records = fs.encode_records(fs.latest_per_customer(weekly_history(spark, tables_dir)))
+    records = feature_record_encode(spark, tables_dir, store)
     return skipped_report(accepted_requests(spark, tables_dir), fs.record_status(records))
 
 
@@ -141,7 +157,7 @@ def scoring_request_parse(spark: SparkSession, tables_dir: str, report_dir: str
     from spendcast.sources.requests import request_file_report as report
 
     parsed = parse_request_lines(read_table(spark, tables_dir, "scoring_requests"))
-    write_json_lines(report(parsed).coalesce(1), report_dir or fresh_dir(spark, "request-report"))
+    write_json_lines(report(parsed), report_dir or fresh_dir(spark, "request-report"))
     return accepted_request_lines(parsed)
 
 
@@ -247,18 +263,18 @@ SELECT CustomerID, CAST(recency AS DOUBLE) AS recency, CAST(frequency AS DOUBLE)
 FROM latest"""
 
 
-def _with_requests(sql: str) -> str:
-    from spendcast.plans.experiments import PARSED_REQUESTS_SQL
+def with_requests(sql: str) -> str:
+    from spendcast.sources.requests import PARSED_REQUESTS_SQL
 
     return sql.replace("WITH ", "WITH " + PARSED_REQUESTS_SQL + ",", 1)
 
 
-SCORING_REQUEST_PARSE_SQL = _with_requests("WITH x AS (SELECT 1)\nSELECT request_line_id, request_file, line_no, CustomerID FROM accepted")
+SCORING_REQUEST_PARSE_SQL = with_requests("WITH x AS (SELECT 1)\nSELECT request_line_id, request_file, line_no, CustomerID FROM accepted")
 
-FEATURE_LOOKUP_SQL = _with_requests(FEATURE_TABLE_LATEST_SQL.replace("\nSELECT * FROM latest", "")) + r"""
+FEATURE_LOOKUP_SQL = with_requests(FEATURE_TABLE_LATEST_SQL.replace("\nSELECT * FROM latest", "")) + r"""
 SELECT a.request_line_id, l.* FROM accepted a JOIN latest l USING (CustomerID)"""
 
-SKIPPED_CUSTOMERS_SQL = _with_requests(FEATURE_TABLE_LATEST_SQL.replace("\nSELECT * FROM latest", "")) + r"""
+SKIPPED_CUSTOMERS_SQL = with_requests(FEATURE_TABLE_LATEST_SQL.replace("\nSELECT * FROM latest", "")) + r"""
 SELECT a.request_file, a.CustomerID, 'no_record' AS reason, count(*) AS lines
 FROM accepted a LEFT JOIN latest l USING (CustomerID)
 WHERE l.CustomerID IS NULL

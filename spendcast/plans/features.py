@@ -81,7 +81,7 @@ CLEAN_SALE_LINES_SQL = r"""
 lines AS (
   SELECT DISTINCT LineID, CustomerID, InvoiceNo,
          try_strptime(replace(InvoiceDate, 'T', ' '), '%Y-%m-%d %H:%M:%S') AS ts,
-         CAST(CASE WHEN isnan(SalePrice) THEN NULL ELSE SalePrice END AS DECIMAL(20,2)) AS amount
+         CASE WHEN NOT isnan(SalePrice) THEN SalePrice END AS amount
   FROM transactions
   WHERE CustomerID IS NOT NULL
     AND regexp_full_match(InvoiceDate, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')

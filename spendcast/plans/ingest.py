@@ -17,8 +17,9 @@ from spendcast.plans.feature_store import FIRST_CUTOFF, LAST_CUTOFF
 from spendcast.plans.features import load_sale_lines, typed_sale_lines
 from spendcast.session import fresh_dir
 from spendcast.sources.files import write_json_lines, write_partitioned
-from spendcast.sources.tables import read_table
+from spendcast.sources.tables import TRANSACTIONS, read_table
 
+DEFAULT_LOAD_DAY = dt.date(2024, 6, 26)
 DEFAULT_RESTATEMENT_DAY = dt.date(2023, 5, 28)
 VALIDATION_SCHEMA = "rule string, violations bigint, passed boolean"
 
@@ -35,24 +36,20 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
-def latest_load_day(spark: SparkSession, tables_dir: str) -> dt.date:
-    """The most recent LoadDate in the extract (the default day to land)."""
-    return read_table(spark, tables_dir, "transactions").agg(F.max("LoadDate")).first()[0]
-
-
-def transaction_ingest_validated(spark: SparkSession, tables_dir: str, load_day=None, raw_zone: str | None = None,
-                                 report_dir: str | None = None, fail_on_violation: bool = False) -> DataFrame:
+def transaction_ingest_validated(spark: SparkSession, tables_dir: str, load_day=DEFAULT_LOAD_DAY,
+                                 raw_zone: str | None = None, report_dir: str | None = None,
+                                 fail_on_violation: bool = True) -> DataFrame:
     """Land one load day unchanged under ``LoadDate=D``, validate it and report.
 
     Rerunning a day replaces only that partition. The report is written
-    before any failure; with ``fail_on_violation`` a violated rule then
-    raises ``ValidationFailed``.
+    first; a violated rule then raises ``ValidationFailed``, unless
+    ``fail_on_violation`` is off.
     """
-    day = _as_date(load_day) if load_day is not None else latest_load_day(spark, tables_dir)
+    day = _as_date(load_day)
     raw = read_table(spark, tables_dir, "transactions").where(F.col("LoadDate") == F.lit(day))
     zone = raw_zone or fresh_dir(spark, "raw-transactions")
-    write_partitioned(raw, zone, ["LoadDate"])
-    landed = spark.read.parquet(zone).where(F.col("LoadDate") == F.lit(day))
+    write_partitioned(raw, zone, ["LoadDate"], covers=[day])
+    landed = spark.read.schema(TRANSACTIONS).parquet(zone).where(F.col("LoadDate") == F.lit(day))
     report = ing.validate_sale_lines(landed)
     out = report_dir or fresh_dir(spark, "ingest-report")
     write_json_lines(report.coalesce(1), out)
@@ -77,7 +74,7 @@ def late_line_restatement(spark: SparkSession, tables_dir: str, load_day=DEFAULT
     if affected:
         rebuilt = feature_history(load_sale_lines(spark, tables_dir, until=max(affected)),
                                   read_table(spark, tables_dir, "web_events"), affected)
-        fs.write_snapshots(rebuilt, f"{store or fresh_dir(spark, 'feature-store')}/snapshots")
+        fs.write_snapshots(rebuilt, f"{store or fresh_dir(spark, 'feature-store')}/snapshots", affected)
     return impact
 
 
@@ -98,14 +95,12 @@ def prediction_warehouse_load(spark: SparkSession, tables_dir: str, table: str |
     own rows even when two runs share a date.
     """
     path = table or fresh_dir(spark, "prediction-warehouse")
-    rows = ing.warehouse_rows(read_table(spark, tables_dir, "prediction_log"))
-    write_partitioned(rows, path, ["run_date", "run_id"])
-    return spark.read.parquet(path).select(
-        "run_id", "model_version", "CustomerID", "CLV_Prediction", "scored_at", "run_date")
+    ing.load_runs(read_table(spark, tables_dir, "prediction_log"), path)
+    return ing.read_warehouse(spark, path)
 
 
 TRANSACTION_INGEST_VALIDATED_SQL = r"""
-WITH d AS (SELECT * FROM transactions WHERE LoadDate = (SELECT max(LoadDate) FROM transactions)),
+WITH d AS (SELECT * FROM transactions WHERE LoadDate = DATE '2024-06-26'),
 c AS (
   SELECT count(*) FILTER (WHERE CustomerID IS NULL) AS customer_not_null,
          count(*) FILTER (WHERE InvoiceNo IS NULL OR InvoiceNo = '') AS invoice_not_empty,

@@ -43,11 +43,12 @@ def training_set_export(spark: SparkSession, tables_dir: str, as_of=pf.DEFAULT_A
 def training_csv_load(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Read the exported training CSV with declared types; a bad field fails the load.
 
+    Every column is parsed here, once, whichever columns are used later.
     Without ``path`` the table is exported first to a fresh folder.
     """
     if path is None:
         return training_set_export(spark, tables_dir)
-    return read_csv(spark, path, TRAINING_SCHEMA)
+    return ev.checkpointed(read_csv(spark, path, TRAINING_SCHEMA))
 
 
 def training_table(spark: SparkSession, tables_dir: str, as_of=pf.DEFAULT_AS_OF,
@@ -58,7 +59,7 @@ def training_table(spark: SparkSession, tables_dir: str, as_of=pf.DEFAULT_AS_OF,
 
 def split_table(spark: SparkSession, tables_dir: str, as_of=pf.DEFAULT_AS_OF) -> DataFrame:
     """Training rows with the seeded exact 80/20 ``split`` column."""
-    return ev.checkpointed(ev.assign_split(training_table(spark, tables_dir, as_of)))
+    return ev.assign_split(training_table(spark, tables_dir, as_of))
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, as_of=pf.DEFAULT_AS_OF) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "emptyValue": ""}
@@ -26,10 +29,37 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).format(fmt).save(path))
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], covers: list = ()) -> int:
+    """Replace the Parquet partitions that ``df`` has rows for; returns the rows written.
+
+    ``covers`` lists values of the first partition column that this write is
+    about. One without rows becomes an empty partition, so a rerun that finds
+    nothing leaves no older rows behind. Rows are gathered by partition before
+    the write, so a partition gets few files; adaptive execution splits a
+    large one over several tasks.
+    """
+    written = Observation()
+    first = F.col(partition_by[0])
+    (df.hint("rebalance", *partition_by)
+     .observe(written, F.count(F.lit(1)).alias("rows"),
+              *[F.count_if(first == F.lit(v)).alias(f"covered_{i}") for i, v in enumerate(covers)])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+    counts = written.get
+    for i, value in enumerate(covers):
+        if not counts[f"covered_{i}"]:
+            empty_partition(df, path, {partition_by[0]: value}, partition_by)
+    return counts["rows"]
+
+
+def empty_partition(df: DataFrame, path: str, values: dict, partition_by: list[str]) -> None:
+    """Replace one partition of a table shaped like ``df`` by one without rows."""
+    folder = "/".join(f"{name}={_path_text(str(value))}" for name, value in values.items())
+    df.where(F.lit(False)).drop(*partition_by).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
+def _path_text(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
 
 
 class BadJsonLines(ValueError):

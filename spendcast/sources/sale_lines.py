@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.numeric import money
+from spendcast.functions.numeric import number_or_null
 from spendcast.functions.time import parse_utc_time, sale_time_text_bounds
 
 RAW_COLUMNS = ["LineID", "InvoiceNo", "CustomerID", "InvoiceDate", "StockCode",
@@ -28,14 +28,14 @@ def typed_transactions(raw: DataFrame) -> DataFrame:
     return typed.withColumn("date_valid", F.col("InvoiceDate").isNotNull())
 
 
-def sale_lines(raw: DataFrame, since=None, until=None) -> DataFrame:
+def sale_lines(raw: DataFrame, since=None, until=None, keep: tuple = ()) -> DataFrame:
     """Lines usable for customer metrics, not yet de-duplicated.
 
     Keeps lines with a customer and a readable time. Columns: CustomerID,
-    InvoiceNo, LineID, ts (UTC timestamp) and amount (exact decimal; NaN
+    InvoiceNo, LineID, ts (UTC timestamp) and amount (SalePrice; NaN
     and null prices are null). ``since``/``until`` add a text pre-filter
     that the Parquet scan can use; it keeps a superset of the lines with
-    time in [since, until], so callers still apply their exact bounds.
+    time in [since, until], so callers still apply their exact bounds. Columns in ``keep`` follow.
     """
     ts = parse_utc_time("InvoiceDate")
     rows = raw.where(F.col("CustomerID").isNotNull())
@@ -43,13 +43,14 @@ def sale_lines(raw: DataFrame, since=None, until=None) -> DataFrame:
     if bounds is not None:
         rows = rows.where(bounds)
     return (
-        rows.select("CustomerID", "InvoiceNo", "LineID", ts.alias("ts"), money("SalePrice").alias("amount"))
+        rows.select("CustomerID", "InvoiceNo", "LineID", ts.alias("ts"), number_or_null("SalePrice").alias("amount"),
+                    *keep)
         .where(F.col("ts").isNotNull())
     )
 
 
-def distinct_lines_by_invoice(lines: DataFrame) -> DataFrame:
-    """Drop re-sent copies before grouping by (customer, invoice).
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Drop re-sent copies.
 
     Copies are identical rows, so a plain ``distinct`` removes them. It is
     planned as a partial aggregate: each task collapses the copies it holds
@@ -59,8 +60,3 @@ def distinct_lines_by_invoice(lines: DataFrame) -> DataFrame:
     used, because it would ship every copy before any combining.
     """
     return lines.distinct()
-
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop re-sent copies (identical rows), combining them map-side first."""
-    return lines.distinct()

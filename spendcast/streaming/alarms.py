@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.session import fresh_dir
 from spendcast.streaming.payloads import stream_table
@@ -38,11 +39,12 @@ def failures_by_hour(runs: DataFrame, job_name: str | None = None, late_toleranc
 
 def job_failure_alarm(spark: SparkSession, tables_dir: str, job_name: str | None = None, threshold: int = 1,
                       output_dir: str | None = None, late_tolerance: str | None = None,
-                      available_now: bool = True) -> DataFrame:
+                      available_now: bool = True) -> DataFrame | list[StreamingQuery]:
     """Read job runs as a stream; one row per hour with failures and its alarm flag.
 
     Alerts are appended to ``<output>/alerts`` per micro-batch (idempotent
-    per batch id).
+    per batch id). With ``available_now=False`` the running query is returned
+    instead of the rows.
     """
     out = output_dir or fresh_dir(spark, "failure-alarm")
     counts = failures_by_hour(stream_table(spark, tables_dir, "job_runs"), job_name, late_tolerance)
@@ -51,7 +53,9 @@ def job_failure_alarm(spark: SparkSession, tables_dir: str, job_name: str | None
         alerts = batch.where(F.col("failures") >= threshold).withColumn("alarm", F.lit(True))
         alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
 
-    run_to_end(counts, f"{out}/_checkpoint", f"{out}/updates", extra=publish, available_now=available_now)
+    query = run_to_end(counts, f"{out}/_checkpoint", f"{out}/updates", extra=publish, available_now=available_now)
+    if not available_now:
+        return [query]
     rows = current_rows(spark, f"{out}/updates", ["window_start"])
     return rows.select("window_start", "window_end", "failures",
                        (F.col("failures") >= F.lit(threshold)).alias("alarm"))

@@ -12,12 +12,17 @@ without one every time. No watermark is set by default, so late records
 still count in their own hour and the final result equals the batch
 definition; pass ``dedup_horizon`` to bound de-duplication state when
 redeliveries are known to arrive within that delay.
+
+Each job reads all available records and returns its result. With
+``available_now=False`` it starts on a 300-second trigger and returns the
+running queries instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spendcast.functions.time import utc_date
 from spendcast.session import fresh_dir
@@ -32,12 +37,12 @@ def _parsed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 
 
 def event_stream_landing(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         available_now: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                         available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> DataFrame | list[StreamingQuery]:
     """Land the raw stream as typed Parquet by event date; quarantine bad records.
 
-    Returns the landed rows read back through the sink's commit log. With
-    ``available_now=False`` the queries keep running on a 300-second trigger
-    and the landed table is returned as committed so far.
+    Returns the landed rows read back through the sink's commit log, or with
+    ``available_now=False`` the two running queries (events, quarantine).
     """
     out = output_dir or fresh_dir(spark, "event-landing")
     parsed = _parsed_stream(spark, tables_dir, max_files_per_trigger)
@@ -51,9 +56,10 @@ def event_stream_landing(spark: SparkSession, tables_dir: str, output_dir: str |
             w = w.partitionBy(*parts)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="300 seconds")
         queries.append(w.start(f"{out}/{name}"))
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
+    if not available_now:
+        return queries
+    for q in queries:
+        q.awaitTermination()
     return spark.read.parquet(f"{out}/events").select(*LANDED_COLUMNS)
 
 
@@ -75,7 +81,7 @@ def _counted_once(parsed: DataFrame, dedup_horizon: str | None, event_time_water
 
 def windowed_event_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                           dedup_horizon: str | None = None, late_tolerance: str | None = None,
-                          available_now: bool = True) -> DataFrame:
+                          available_now: bool = True) -> DataFrame | list[StreamingQuery]:
     """Events per (UTC hour of event time, event type), late records included.
 
     With ``late_tolerance`` (e.g. ``"7 days"``) an event-time watermark lets
@@ -89,13 +95,16 @@ def windowed_event_counts(spark: SparkSession, tables_dir: str, output_dir: str
     counted = _counted_once(parsed, dedup_horizon, event_time_watermark=bool(late_tolerance))
     counts = (counted.groupBy(F.window("event_timestamp", "1 hour").start.alias("window_start"), "event_type")
               .agg(F.count(F.lit(1)).alias("events")))
-    run_to_end(counts, f"{out}/_checkpoint", f"{out}/updates", available_now=available_now)
+    query = run_to_end(counts, f"{out}/_checkpoint", f"{out}/updates", available_now=available_now)
+    if not available_now:
+        return [query]
     return current_rows(spark, f"{out}/updates", ["window_start", "event_type"]).select(
         "window_start", "event_type", "events")
 
 
 def streaming_behavioral_summary(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                                 dedup_horizon: str | None = None, available_now: bool = True) -> DataFrame:
+                                 dedup_horizon: str | None = None,
+                                 available_now: bool = True) -> DataFrame | list[StreamingQuery]:
     """Per-customer events, distinct sessions, add-to-cart and last event time.
 
     Distinct sessions come from a second de-duplicated branch of
@@ -120,14 +129,16 @@ def streaming_behavioral_summary(spark: SparkSession, tables_dir: str, output_di
         F.sum("sess").cast("bigint").alias("sessions"),
         F.sum("atc").cast("bigint").alias("add_to_cart"),
         F.max("event_timestamp").alias("last_event_timestamp"))
-    run_to_end(summary, f"{out}/_checkpoint", f"{out}/updates", available_now=available_now)
+    query = run_to_end(summary, f"{out}/_checkpoint", f"{out}/updates", available_now=available_now)
+    if not available_now:
+        return [query]
     return current_rows(spark, f"{out}/updates", ["CustomerID"]).select(
         "CustomerID", "events", "sessions", "add_to_cart", "last_event_timestamp")
 
 
 # DuckDB statements of the final results (the batch definitions).
 
-_PARSED_SQL = r"""
+PARSED_EVENTS_SQL = r"""
 j AS (
   SELECT seq_no, arrival_ts, payload,
          CASE WHEN json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT'
@@ -136,17 +147,19 @@ j AS (
 ),
 parsed AS (
   SELECT seq_no, arrival_ts, payload, doc IS NOT NULL AS well_formed,
-         json_extract_string(doc, '$.event_id') AS event_id,
+         CASE WHEN json_type(doc, '$.event_id') = 'VARCHAR' THEN json_extract_string(doc, '$.event_id') END AS event_id,
          CASE WHEN json_type(doc, '$.CustomerID') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(doc, '$.CustomerID') AS BIGINT)
               WHEN json_type(doc, '$.CustomerID') = 'VARCHAR'
                    AND regexp_full_match(json_extract_string(doc, '$.CustomerID'), '[0-9]+')
                 THEN TRY_CAST(json_extract_string(doc, '$.CustomerID') AS BIGINT) END AS CustomerID,
-         json_extract_string(doc, '$.session_id') AS session_id,
-         TRY_CAST(json_extract_string(doc, '$.event_timestamp') AS TIMESTAMPTZ) AS event_timestamp,
+         CASE WHEN json_type(doc, '$.session_id') = 'VARCHAR' THEN json_extract_string(doc, '$.session_id') END AS session_id,
+         CASE WHEN regexp_full_match(json_extract_string(doc, '$.event_timestamp'),
+                                     '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)')
+              THEN TRY_CAST(json_extract_string(doc, '$.event_timestamp') AS TIMESTAMPTZ) END AS event_timestamp,
          CASE WHEN json_type(doc, '$.session_duration_seconds') IN ('BIGINT', 'UBIGINT')
               THEN TRY_CAST(json_extract(doc, '$.session_duration_seconds') AS BIGINT) END AS session_duration_seconds,
-         json_extract_string(doc, '$.event_type') AS event_type,
-         json_extract_string(doc, '$.page') AS page
+         CASE WHEN json_type(doc, '$.event_type') = 'VARCHAR' THEN json_extract_string(doc, '$.event_type') END AS event_type,
+         CASE WHEN json_type(doc, '$.page') = 'VARCHAR' THEN json_extract_string(doc, '$.page') END AS page
   FROM j
 ),
 counted AS (
@@ -156,18 +169,18 @@ counted AS (
   SELECT * FROM parsed WHERE well_formed AND event_id IS NULL
 )"""
 
-EVENT_STREAM_LANDING_SQL = "WITH " + _PARSED_SQL + r"""
+EVENT_STREAM_LANDING_SQL = "WITH " + PARSED_EVENTS_SQL + r"""
 SELECT seq_no, timezone('UTC', arrival_ts) AS arrival_ts, event_id, CustomerID, session_id,
        timezone('UTC', event_timestamp) AS event_timestamp, session_duration_seconds,
        event_type, page, CAST(timezone('UTC', event_timestamp) AS DATE) AS event_date
 FROM parsed WHERE well_formed"""
 
-WINDOWED_EVENT_COUNTS_SQL = "WITH " + _PARSED_SQL + r"""
+WINDOWED_EVENT_COUNTS_SQL = "WITH " + PARSED_EVENTS_SQL + r"""
 SELECT date_trunc('hour', timezone('UTC', event_timestamp)) AS window_start, event_type, count(*) AS events
 FROM counted WHERE event_timestamp IS NOT NULL
 GROUP BY ALL"""
 
-STREAMING_BEHAVIORAL_SUMMARY_SQL = "WITH " + _PARSED_SQL + r""",
+STREAMING_BEHAVIORAL_SUMMARY_SQL = "WITH " + PARSED_EVENTS_SQL + r""",
 c AS (SELECT * FROM counted WHERE CustomerID IS NOT NULL),
 s AS (SELECT CustomerID, count(DISTINCT session_id) AS sessions FROM parsed
       WHERE well_formed AND CustomerID IS NOT NULL GROUP BY CustomerID)

@@ -1,56 +1,41 @@
 """Parsing of raw JSON event records and the streaming sources.
 
-A record is *well formed* when its payload is a JSON object. Fields are
-read by name: absent keys, nulls and values of the wrong type give null,
+A record is *well formed* when its whole payload is one JSON object. Fields
+are read by name: absent keys, nulls and values of the wrong type give null,
 except that a CustomerID written as a JSON string of decimal digits is read
-as that integer. All string fields are parsed together in one pass;
-the two numeric fields get their own typed parse so a badly typed value
-nulls only itself.
+as that integer. An event time needs a date, a time and a zone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.functions.json import id_field, integer_field, json_object, text_field
 from spendcast.sources.tables import SCHEMAS
 
-TEXT_FIELDS = "event_id string, session_id string, event_timestamp string, event_type string, page string"
 EVENT_COLUMNS = ["event_id", "CustomerID", "session_id", "event_timestamp", "session_duration_seconds",
                  "event_type", "page"]
-_DIGITS = r"^[0-9]+\z"
-
-
-def is_json_object(payload: Column) -> Column:
-    return F.json_object_keys(payload).isNotNull()
-
-
-def parse_payload(payload: Column | str) -> list[Column]:
-    """The seven event fields of one record, typed."""
-    payload = F.col(payload) if isinstance(payload, str) else payload
-    text = F.from_json(payload, TEXT_FIELDS)
-    cust_number = F.from_json(payload, "CustomerID bigint")["CustomerID"]
-    cust_text = F.from_json(payload, "CustomerID string")["CustomerID"]
-    customer = F.coalesce(cust_number, F.when(cust_text.rlike(_DIGITS), cust_text.try_cast("bigint")))
-    duration = F.from_json(payload, "session_duration_seconds bigint")["session_duration_seconds"]
-    ts_text = text["event_timestamp"]
-    ts = F.when(ts_text.contains("T"), ts_text.try_cast("timestamp"))
-    return [
-        text["event_id"].alias("event_id"),
-        customer.alias("CustomerID"),
-        text["session_id"].alias("session_id"),
-        ts.alias("event_timestamp"),
-        duration.alias("session_duration_seconds"),
-        text["event_type"].alias("event_type"),
-        text["page"].alias("page"),
-    ]
+# ISO-8601 date and time with a zone: 'Z' or an offset from UTC.
+ZONED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
     """seq_no, arrival_ts, payload, well_formed and the seven fields."""
-    p = F.col("payload")
-    return records.select("seq_no", "arrival_ts", "payload", is_json_object(p).alias("well_formed"),
-                          *parse_payload(p))
+    doc = F.col("_doc")
+    time = text_field(doc, "event_timestamp")
+    fields = {
+        "event_id": text_field(doc, "event_id"),
+        "CustomerID": id_field(doc, "CustomerID"),
+        "session_id": text_field(doc, "session_id"),
+        "event_timestamp": F.when(time.rlike(ZONED_TIME_PATTERN), time.try_cast("timestamp")),
+        "session_duration_seconds": integer_field(doc, "session_duration_seconds"),
+        "event_type": text_field(doc, "event_type"),
+        "page": text_field(doc, "page"),
+    }
+    return records.select("seq_no", "arrival_ts", "payload", json_object("payload").alias("_doc")).select(
+        "seq_no", "arrival_ts", "payload", doc.isNotNull().alias("well_formed"),
+        *[fields[c].alias(c) for c in EVENT_COLUMNS])
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

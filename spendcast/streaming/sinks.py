@@ -24,11 +24,17 @@ COMPACTED = "_compacted"
 
 
 def batch_writer(path: str, extra: Callable[[DataFrame, int], None] | None = None):
-    """foreachBatch function writing each batch's updated rows under its batch id."""
+    """foreachBatch function writing each batch's updated rows under its batch id.
+
+    With ``extra`` the batch is kept while both read it, so it is computed once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
+        if extra is not None:
+            batch.persist()
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         if extra is not None:
             extra(batch, batch_id)
+            batch.unpersist()
     return write
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from oracle import assert_same_rows
 from spendcast.operators import features as feat
 from spendcast.operators.feature_history import feature_history
 from spendcast.sources.sale_lines import sale_lines
@@ -150,6 +151,32 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, tables_root):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         utc = snapshot()
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        assert snapshot() == utc
+        for there, here in zip(snapshot(), utc):
+            assert_same_rows(there, here)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("price,total", [(1.005, 1.005), (0.004, 0.004), (float("inf"), float("inf")), (1e19, 1e19)])
+def test_prices_are_summed_as_they_are(spark, price, total):
+    lines = sale_lines(raw_lines(spark, [(1, "A", 1, txt(ago(1)), price), (2, "A", 1, txt(ago(1)), float("nan"))]))
+    assert feat.customer_summary(lines, AS_OF).first().total_spend == total
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_history_windows_include_both_ends_in_any_session_zone(spark, zone):
+    # The 90 days up to 1 April contain a change of clocks in New York.
+    cutoff = dt.datetime(2023, 4, 1, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    second = dt.timedelta(seconds=1)
+    bounds = [cutoff - dt.timedelta(days=n) for n in (90, 30)] + [cutoff]
+    lines = sale_lines(raw_lines(spark, [
+        (i, f"I{i}", 1, txt(t), 1.0) for i, t in enumerate([*bounds, bounds[0] - second, bounds[1] - second])]))
+    ev = events(spark, [(f"e{i}", 1, f"s{i}", t, 10, "page_view") for i, t in enumerate([*bounds, bounds[0] - second])])
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        row = feature_history(lines, ev, [cutoff, cutoff + dt.timedelta(days=7)]).orderBy("EventTime").first()
+        assert row == feat.customer_features(lines, ev, cutoff).first()
+        assert (row.purchase_count_30d, row.purchase_count_90d, row.total_sessions_90d) == (2, 4, 3)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)

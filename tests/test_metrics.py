@@ -75,7 +75,7 @@ def test_running_sums_across_many_buckets(spark):
     order = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {k: float(i) for i, (k, _, _) in enumerate(order)}
     uniq = spark.createDataFrame([(i, float(i * 7 % 500)) for i in range(500)], "k bigint, v double")
-    many = exclusive_running_sums(uniq.withColumn("w", F.lit(1.0)), "v", ["w"], descending=False, rows_per_bucket=40)
+    many = exclusive_running_sums(uniq.withColumn("w", F.lit(1.0)), "v", ["w"], descending=False, buckets=9)
     assert {r.k: r.before_w for r in many.collect()} == {i: float(i * 7 % 500) for i in range(500)}
 
 

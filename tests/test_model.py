@@ -57,3 +57,12 @@ def test_perturbation_is_seeded(spark, planted):
     sd = planted.join(mdl.perturb(planted, ["f1"]).withColumnRenamed("f1", "g1").select("CustomerID", "g1"),
                       "CustomerID").agg(F.stddev_pop(F.col("g1") - F.col("f1"))).first()[0]
     assert 0.08 < sd < 0.12
+
+
+def test_split_takes_the_smallest_draws(spark):
+    from spendcast.functions.draws import seeded_uniform
+
+    df = spark.range(1, 3334).select(F.col("id").alias("CustomerID"), seeded_uniform("id", "split").alias("u"))
+    rows = ev.assign_split(df).collect()
+    order = sorted(rows, key=lambda r: (r.u, r.CustomerID))
+    assert [r.split for r in order] == ["test"] * 667 + ["train"] * (3333 - 667)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import assert_same_rows
 from spendcast.operators import feature_store as fs
 from spendcast.operators.features import FEATURE_COLUMNS, FEATURE_ROW_COLUMNS
 from spendcast.operators.scoring import frequency_value_scorer, score_requests, skipped_report
@@ -162,7 +163,7 @@ def test_training_csv_round_trip_and_bad_field(spark, scratch):
         fh.write("3,abc," + ",".join(["0"] * 10) + ",2023-07-01T00:00:00.000000Z,1.0\n")
     spark.read.text(f"{scratch}/bad.csv").write.text(bad)
     with pytest.raises(Exception):
-        training_csv_load(spark, "unused", bad).collect()
+        training_csv_load(spark, "unused", bad)
 
 
 def test_dual_scores_with_stand_in_scorers(spark):
@@ -184,6 +185,6 @@ def test_merge_job_with_a_snapshot_off_the_weekly_grid(spark, tables_root, scrat
     when = "2023-07-05T00:00:00+00:00"
     merged = pfs.feature_latest_merge(spark, d, table=f"{scratch}/latest", snapshot_as_of=when)
     snapshot = pf.customer_features(spark, d, as_of=when)
-    got = {r.CustomerID: r for r in merged.collect()}
-    for r in snapshot.collect():
-        assert got[r.CustomerID] == r
+    # Sums of prices may differ in the last bit between two runs.
+    new = snapshot.collect()
+    assert_same_rows(merged.join(snapshot.select("CustomerID"), "CustomerID", "left_semi").collect(), new)

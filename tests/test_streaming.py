@@ -105,3 +105,24 @@ def test_bounded_state_options_keep_the_result_when_nothing_is_too_late(spark, t
     summary = events.streaming_behavioral_summary(spark, d, output_dir=os.path.join(scratch, "b"),
                                                   dedup_horizon="60 days")
     assert_same_rows(summary.collect(), con.sql(events.STREAMING_BEHAVIORAL_SUMMARY_SQL).fetchall())
+
+
+@pytest.mark.parametrize("job,table,written", [
+    (events.event_stream_landing, "event_payloads", "events"),
+    (events.windowed_event_counts, "event_payloads", "updates"),
+    (events.streaming_behavioral_summary, "event_payloads", "updates"),
+    (alarms.job_failure_alarm, "job_runs", "updates"),
+])
+def test_live_jobs_run_until_stopped(spark, tables_root, scratch, job, table, written):
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(tables_root, "sf0.001", f"{table}.parquet")).write.parquet(f"{folder}/{table}.parquet")
+    out = os.path.join(scratch, "out")
+    queries = job(spark, folder, output_dir=out, available_now=False)
+    try:
+        for query in queries:
+            query.processAllAvailable()
+            assert query.isActive
+        assert spark.read.parquet(f"{out}/{written}").count() > 0
+    finally:
+        for query in queries:
+            query.stop()
