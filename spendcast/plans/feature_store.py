@@ -233,14 +233,14 @@ records AS (
   UNPIVOT (
     SELECT CustomerID AS _key, CAST(CustomerID AS VARCHAR) AS CustomerID,
            CAST(recency AS VARCHAR) AS recency, CAST(frequency AS VARCHAR) AS frequency,
-           CAST(CAST(round(monetary, 6) AS DECIMAL(38,6)) AS VARCHAR) AS monetary,
+           CAST(CAST(round(round(monetary, 9), 6) AS DECIMAL(38,6)) AS VARCHAR) AS monetary,
            CAST(T AS VARCHAR) AS T,
            CAST(purchase_count_30d AS VARCHAR) AS purchase_count_30d,
-           CAST(CAST(round(total_spend_30d, 6) AS DECIMAL(38,6)) AS VARCHAR) AS total_spend_30d,
+           CAST(CAST(round(round(total_spend_30d, 9), 6) AS DECIMAL(38,6)) AS VARCHAR) AS total_spend_30d,
            CAST(purchase_count_90d AS VARCHAR) AS purchase_count_90d,
-           CAST(CAST(round(total_spend_90d, 6) AS DECIMAL(38,6)) AS VARCHAR) AS total_spend_90d,
+           CAST(CAST(round(round(total_spend_90d, 9), 6) AS DECIMAL(38,6)) AS VARCHAR) AS total_spend_90d,
            CAST(total_sessions_90d AS VARCHAR) AS total_sessions_90d,
-           CAST(CAST(round(avg_session_duration_90d, 6) AS DECIMAL(38,6)) AS VARCHAR) AS avg_session_duration_90d,
+           CAST(CAST(round(round(avg_session_duration_90d, 9), 6) AS DECIMAL(38,6)) AS VARCHAR) AS avg_session_duration_90d,
            CAST(add_to_cart_count_90d AS VARCHAR) AS add_to_cart_count_90d,
            strftime(EventTime, '%Y-%m-%dT%H:%M:%SZ') AS EventTime
     FROM latest)
@@ -252,13 +252,13 @@ SELECT _key AS CustomerID, FeatureName, ValueAsString FROM records"""
 
 FEATURE_RECORD_DECODE_SQL = FEATURE_TABLE_LATEST_SQL.replace("\nSELECT * FROM latest", "") + r"""
 SELECT CustomerID, CAST(recency AS DOUBLE) AS recency, CAST(frequency AS DOUBLE) AS frequency,
-       CAST(CAST(round(monetary, 6) AS DECIMAL(38,6)) AS DOUBLE) AS monetary, CAST(T AS DOUBLE) AS T,
+       CAST(CAST(round(round(monetary, 9), 6) AS DECIMAL(38,6)) AS DOUBLE) AS monetary, CAST(T AS DOUBLE) AS T,
        CAST(purchase_count_30d AS DOUBLE) AS purchase_count_30d,
-       CAST(CAST(round(total_spend_30d, 6) AS DECIMAL(38,6)) AS DOUBLE) AS total_spend_30d,
+       CAST(CAST(round(round(total_spend_30d, 9), 6) AS DECIMAL(38,6)) AS DOUBLE) AS total_spend_30d,
        CAST(purchase_count_90d AS DOUBLE) AS purchase_count_90d,
-       CAST(CAST(round(total_spend_90d, 6) AS DECIMAL(38,6)) AS DOUBLE) AS total_spend_90d,
+       CAST(CAST(round(round(total_spend_90d, 9), 6) AS DECIMAL(38,6)) AS DOUBLE) AS total_spend_90d,
        CAST(total_sessions_90d AS DOUBLE) AS total_sessions_90d,
-       CAST(CAST(round(avg_session_duration_90d, 6) AS DECIMAL(38,6)) AS DOUBLE) AS avg_session_duration_90d,
+       CAST(CAST(round(round(avg_session_duration_90d, 9), 6) AS DECIMAL(38,6)) AS DOUBLE) AS avg_session_duration_90d,
        CAST(add_to_cart_count_90d AS DOUBLE) AS add_to_cart_count_90d
 FROM latest"""
 

@@ -4,6 +4,7 @@ restart with new files and after a rerun with nothing new."""
 from __future__ import annotations
 
 import os
+import time
 
 import duckdb
 import pytest
@@ -119,9 +120,10 @@ def test_live_jobs_run_until_stopped(spark, tables_root, scratch, job, table, wr
     out = os.path.join(scratch, "out")
     queries = job(spark, folder, output_dir=out, available_now=False)
     try:
-        for query in queries:
-            query.processAllAvailable()
-            assert query.isActive
+        limit = time.monotonic() + 60
+        while not all(q.lastProgress for q in queries) and time.monotonic() < limit:
+            time.sleep(0.2)
+        assert all(q.isActive and q.lastProgress["numInputRows"] > 0 for q in queries)
         assert spark.read.parquet(f"{out}/{written}").count() > 0
     finally:
         for query in queries:
