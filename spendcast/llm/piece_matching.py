@@ -12,19 +12,31 @@ the piece before it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from string import punctuation
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm.chunks import tokenizer_path
 
-# Pieces hold the space sign only at their beginning, or are made of it.
-STRETCH = re.compile("▁*[^▁]+|▁+")
+
+def stretch_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text where no piece reaches across, so that its stretches repeat often.
+
+    Pieces hold the space sign only at their beginning, or are made of it. A
+    text is also cut around line ends, and between a letter and a punctuation
+    mark, as far as the vocabulary has no piece with these.
+    """
+    listed = "\0".join(pieces)
+    alone = "▁" if "\n" in listed else "\n"
+    marks = "".join(re.escape(m) for m in punctuation if not re.search(r"[^\W\d_]" + re.escape(m), listed))
+    return re.compile(rf"▁*[^\W\d_]++(?=[{alone}{marks}])|▁*[^▁{alone}]+|▁+|{alone}")
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -70,6 +82,7 @@ class PieceEncoder:
         ids = range(self.model.get_piece_size())
         self.plain = {self.model.id_to_piece(i): i for i in ids if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))}
         self.bytes_ = {int(self.model.id_to_piece(i)[1:-1], 16): i for i in ids if self.model.is_byte(i)}
+        self.stretch = stretch_pattern(self.plain)
         self.names = {i: p for p, i in self.plain.items()}
         self.score = {p: self.model.get_score(i) for p, i in self.plain.items()}
         self.raw = {i: p.replace("▁", " ").encode() for p, i in self.plain.items()} | {i: bytes([b]) for b, i in self.bytes_.items()}
@@ -83,7 +96,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        split = [STRETCH.findall(self.model.normalize(t)) if t else [] for t in texts]
+        split = [self.stretch.findall(self.model.normalize(t)) if t else [] for t in texts]
         if len(self.known) > self.most:
             self.known.clear()
         new = sorted({s for stretches in split for s in stretches}.difference(self.known))
@@ -152,6 +165,14 @@ class PieceEncoder:
         return parts == [self.names[left], self.names[right]]
 
 
+def parts_by_size(batch: pa.RecordBatch, most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts in its second column hold about ``most`` bytes together, or are one long text."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // most
+    begins = np.unique(size, return_index=True)[1].tolist()
+    for begin, end in zip(begins, [*begins[1:], batch.num_rows], strict=False):
+        yield batch.slice(begin, end - begin)
+
+
 @cache
 def piece_encoder(path: str) -> PieceEncoder:
     """The worker process's encoder; it stays between tasks."""
@@ -169,8 +190,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(path)
         for batch in batches:
-            for begin in range(0, batch.num_rows, 2000):
-                part = batch.slice(begin, 2000)
+            for part in parts_by_size(batch):
                 ids = encoder.encode(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
 

@@ -5,9 +5,10 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from spendcast.llm.piece_matching import PieceEncoder, document_pieces, encode_pieces, suffix_array
+from spendcast.llm.piece_matching import PieceEncoder, document_pieces, encode_pieces, parts_by_size, stretch_pattern, suffix_array
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -33,6 +34,19 @@ def test_ids_equal_the_library():
             assert encoder.decode(ids) == text.replace("▁", " ")
 
 
+def test_stretches_end_where_no_piece_reaches_across():
+    assert stretch_pattern(["▁a", "ab", ".b"]).findall("▁ab,a▁▁b.\na▁") == ["▁ab", ",a", "▁▁b", ".", "\n", "a", "▁"]
+    assert stretch_pattern(["a,", "b\n"]).findall("▁a,b\nc!") == ["▁a,b\nc!"]
+
+
+def test_batches_are_cut_by_size_of_text():
+    texts = ["aaaa", None, "b" * 25, "", "ccc", "dddd"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(texts)], ["doc_id", "text"])
+    parts = [p.column(1).to_pylist() for p in parts_by_size(batch, most=10)]
+    assert parts == [["aaaa", None], ["b" * 25, ""], ["ccc", "dddd"]]
+    assert list(parts_by_size(batch.slice(0, 0))) == []
+
+
 def test_documents_round_trip(spark, tables_root):
     folder, library = os.path.join(tables_root, "sf0.01"), SentencePieceProcessor(model_file=PATH)
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
