@@ -184,7 +184,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
     Documents are linked if their shingle sets share at least ``percent`` of
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     )
 
 
-def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest doc_id, once.
 
     Rows without doc_id stay.
@@ -219,4 +219,4 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their five-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), percent=85)

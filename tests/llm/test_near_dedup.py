@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 from spendcast.llm.components import components
 from spendcast.llm.near_dedup import document_near_duplicates, near_duplicates
@@ -14,7 +15,7 @@ def _sets(text):
     return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def _expected(texts):
+def _expected(texts, percent=85):
     """Smallest doc_id reachable, by comparing all documents that share a shingle."""
     sets, root, where = {d: _sets(t) for d, t in texts.items()}, {d: d for d in texts}, {}
 
@@ -26,7 +27,7 @@ def _expected(texts):
     for d, s in sorted(sets.items()):
         for other in {o for x in s for o in where.get(x, ())}:
             common = len(s & sets[other])
-            if 100 * common >= 85 * (len(s) + len(sets[other]) - common):
+            if 100 * common >= percent * (len(s) + len(sets[other]) - common):
                 a, b = sorted((find(d), find(other)))
                 root[b] = a
         for x in s:
@@ -47,7 +48,8 @@ def test_groups_equal_brute_force(spark, tables_root):
     assert rows == _expected(texts)
 
 
-def test_a_large_group_of_edited_copies(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_a_large_group_of_edited_copies(spark, percent):
     rng = random.Random(4)
     base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
     texts = {}
@@ -56,8 +58,8 @@ def test_a_large_group_of_edited_copies(spark):
         for _ in range(rng.randint(0, 5)):
             words[rng.randrange(200)] = f"x{rng.randrange(10**6)}"
         texts[d] = " ".join(words)
-    rows = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    expected = {d: e[1] for d, e in _expected(texts).items()}
+    rows = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent).collect()}
+    expected = {d: e[1] for d, e in _expected(texts, percent).items()}
     assert np.mean([rows[d] == expected[d] for d in texts]) > 0.995
 
 
