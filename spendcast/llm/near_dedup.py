@@ -4,13 +4,20 @@ Every distinct set of five-word shingles gets a MinHash signature. The forest
 is the signatures sorted in several orders, one for each tree: rows that share
 a long prefix lie together. A region of rows with a common prefix is searched
 as a whole if it is small, else it is cut where the next signature value
-changes, so its depth adapts to how many documents it holds. Within a region
-the strongest estimated likenesses that tie it together become candidates;
-they are confirmed on the full texts, and confirmed links form the groups.
-
-The order is range-partitioned down to the whole prefix and the document, so a
-group that holds a third of all rows is spread over many tasks. Its most
-central members are carried from piece to piece and so meet all the others.
+changes, so its depth adapts to how many documents it holds. All pairs of a
+region whose estimated likeness comes near the limit become candidates; they
+are confirmed on the full texts, and confirmed links form the groups.
+
+Where very many documents are alike, pairs would grow with the square of their
+number. There only the strongest likenesses that tie a region together become
+candidates at first. Documents of such regions that are still in different
+groups are then joined exactly: two sets that share enough must have one of
+their rarest shingles in common. So copies of one text are not compared each
+with each, and a close pair among many looser relatives is still found.
+
+The order is range-partitioned down to the whole prefix and the document where
+a region is large, so a group that holds a third of all rows is spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +36,8 @@ from spendcast.session import fresh_dir
 WORDS = 5
 TREES, DEPTH, SHALLOW = 16, 8, 4
 REGION, HUBS = 256, 8
+ALL_PAIRS = 8  # candidates for each row up to which a region gives all of them
+BUCKET_BITS, PARTS = 18, 16
 _DRAW = np.random.default_rng(20_240_601)
 _FLIP, _TIMES = _DRAW.integers(0, 1 << 32, (2, TREES * DEPTH, 1), np.uint32)
 _TIMES |= np.uint32(1)
@@ -87,14 +96,17 @@ def strongest_links(alike: np.ndarray, least: float) -> list[tuple[int, int]]:
     return out
 
 
-def _region_pairs(ids: np.ndarray, signatures: np.ndarray, least: float) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Candidates of one region, and its most central rows."""
+def _region_pairs(ids: np.ndarray, signatures: np.ndarray, least: float) -> tuple[list[tuple[int, int]], np.ndarray, bool]:
+    """Candidates of one region, its most central rows, and whether the candidates are all there are."""
     alike = np.zeros((len(ids), len(ids)), np.int16)
     for column in signatures.T:
         alike += column[:, None] == column
     hubs = np.argsort(-alike.sum(axis=1), kind="stable")[:HUBS]
     alike, out = alike / signatures.shape[1], []
     np.fill_diagonal(alike, 0)
+    near = np.argwhere(np.triu(alike >= least))
+    if len(near) <= ALL_PAIRS * len(ids):
+        return [(int(ids[a]), int(ids[b])) for a, b in near], hubs, True
     # Estimates err, so beside its best link each row meets the rows nearest to all, and then its next best link.
     for hub in hubs[:3]:
         out += [(int(ids[hub]), int(ids[k])) for k in np.flatnonzero(alike[hub] >= least)]
@@ -103,7 +115,7 @@ def _region_pairs(ids: np.ndarray, signatures: np.ndarray, least: float) -> tupl
         out += [(int(ids[a]), int(ids[b])) for a, b in links]
         for a, b in links:
             alike[a, b] = alike[b, a] = 0
-    return out, hubs
+    return out, hubs, False
 
 
 def _pieces(prefixes: np.ndarray, begin: int, end: int, depth: int) -> Iterator[tuple[int, int]]:
@@ -119,15 +131,21 @@ def _pieces(prefixes: np.ndarray, begin: int, end: int, depth: int) -> Iterator[
 
 
 def candidates(sets: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of ``sets`` (id, signature) worth comparing; ``least``: their estimated likeness."""
+    """Pairs (a, b) of ``sets`` (id, signature) worth comparing; ``least``: their estimated likeness.
+
+    A row paired with itself lies in a region that gave only some of its pairs.
+    """
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     prefix = lambda n: F.substring("signature", F.col("tree") * 4 * DEPTH + 1, F.lit(4 * n))
     shallow = sets.select("id", "signature", tree).select("id", "tree", F.xxhash64("tree", prefix(SHALLOW)).alias("prefix"))
-    shared = shallow.groupBy("prefix").count().where("count > 1").select("prefix")
-    rows = shallow.join(shared, "prefix").select("id", "tree").join(sets.select("id", "signature"), "id")
+    shared = shallow.groupBy("prefix").count().where("count > 1").select("prefix", (F.col("count") > REGION).alias("many"))
+    rows = shallow.join(shared, "prefix").select("id", "tree", "many").join(sets.select("id", "signature"), "id")
+
+    def start(row: tuple) -> tuple[int, bytes]:
+        return row[1], row[2][4 * DEPTH * row[1] :][: 4 * SHALLOW]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[int, int, bytes]] = []
+        kept: list[tuple[int, int, bytes, bool]] = []
         hubs: tuple = (None, np.zeros(0, np.int64), np.zeros((0, TREES * DEPTH), np.uint32))
 
         def finish(upto: int) -> pa.RecordBatch:
@@ -139,14 +157,18 @@ def candidates(sets: DataFrame, least: float) -> DataFrame:
             cuts = 1 + np.flatnonzero((np.diff(prefixes[:, : SHALLOW + 1], axis=0) != 0).any(axis=1))
             found: set[tuple[int, int]] = set()
             for a, b in zip([0, *cuts], [*cuts, upto], strict=True):
+                if kept[a][3]:
+                    found.update((int(k), int(k)) for k in ids[a:b])
                 for begin, end in _pieces(prefixes, int(a), int(b), SHALLOW + 1):
                     region = prefixes[begin, : SHALLOW + 1].tobytes()
                     if region != hubs[0]:
                         hubs = region, ids[:0], signatures[:0]
                     members, likes = np.concatenate([hubs[1], ids[begin:end]]), np.concatenate([hubs[2], signatures[begin:end]])
                     if len(members) > 1:
-                        pairs, central = _region_pairs(members, likes, least)
+                        pairs, central, complete = _region_pairs(members, likes, least)
                         found.update((min(p), max(p)) for p in pairs)
+                        if not complete:
+                            found.update((int(k), int(k)) for k in members)
                         hubs = region, members[central], likes[central]
                     else:
                         hubs = region, members, likes
@@ -154,14 +176,18 @@ def candidates(sets: DataFrame, least: float) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            kept += zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True)
-            if len(kept) > 8192:  # the last region may go on; what is cut off meets the hubs
-                yield finish(len(kept) - 1)
+            kept += zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True)
+            if len(kept) > 8192:  # the last region may go on: a small one waits, what is cut off a large one meets the hubs
+                upto = len(kept) - 1
+                while not kept[upto][3] and start(kept[upto - 1]) == start(kept[upto]):
+                    upto -= 1
+                yield finish(upto)
         if kept:
             yield finish(len(kept))
 
-    ordered = rows.withColumn("prefix", prefix(DEPTH)).repartitionByRange("tree", "prefix", "id").sortWithinPartitions("tree", "prefix", "id")
-    return ordered.select("id", "tree", "signature").mapInArrow(search, "a long, b long").where("a <> b").distinct()
+    spread = [F.when(F.col("many"), F.col(c)) for c in ("prefix", "id")]  # only large regions are cut between tasks
+    ordered = rows.withColumn("prefix", prefix(DEPTH)).repartitionByRange("tree", prefix(SHALLOW), *spread).sortWithinPartitions("tree", "prefix", "id")
+    return ordered.select("id", "tree", "signature", "many").mapInArrow(search, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -184,6 +210,63 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of ``texts`` (text) fall into each bucket of hashes, a measure of how common they are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(total, _bucket(shingles(text.as_py())), 1)
+        if total.any():
+            parts = [x.tobytes() for x in np.split(total, PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+
+    def add(part: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py(), np.int64) for x in part["counts"])
+        return pa.table({"part": part["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    parts = texts.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()
+    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(parts)] or [np.zeros(1 << BUCKET_BITS, np.int64)])
+
+
+def pairs_between_groups(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (doc_id, text, component) in different components that can share ``percent`` of their union.
+
+    With its shingles in one order for all, rarest first, a set can only share
+    that much with another if they meet within a short beginning of both. Most
+    rows with a shingle are in one component, so only the others meet all.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
+
+    def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, component in zip(*batch.columns, strict=True):
+                hashes = shingles(text.as_py())
+                n = len(hashes)
+                first = np.argsort(counts.value[_bucket(hashes)], kind="stable")[: n + 1 + -percent * n // 100]
+                # Of two sets, the smaller one meets the other within these.
+                short = np.arange(len(first)) < n + 1 + -2 * percent * n // (100 + percent)
+                same = [np.full(len(first), x.as_py(), np.int64) for x in (doc_id, component)]
+                columns = [*same, hashes[first].view(np.int64), np.full(len(first), n), n - np.arange(len(first)), short]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "component", "shingle", "n", "rest", "short"])
+
+    folder = fresh_dir(texts.sparkSession, "rare-shingles")
+    texts.select("doc_id", "text", "component").mapInArrow(beginnings, "id long, component long, shingle long, n long, rest long, short boolean").write.parquet(folder)
+    rows = texts.sparkSession.read.parquet(folder)
+    sizes = rows.groupBy("shingle", "component").count()
+    shared = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    rows = rows.join(shared.select("shingle", "main"), "shingle")
+    main, other = F.col("component") == F.col("main"), F.col("component") != F.col("main")
+    enough = f"x.component <> y.component and x.n <= y.n and {100 + percent} * least(x.rest, y.rest) >= {percent} * (x.n + y.n)"
+    meet = lambda x, y: x.alias("x").join(y.alias("y"), F.col("x.shingle") == F.col("y.shingle")).where(enough).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    return meet(rows.where(F.col("short") & other), rows).union(meet(rows.where(F.col("short") & main), rows.where(other))).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
@@ -198,8 +281,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     sketch(docs).write.parquet(folder)
     rows = spark.read.parquet(folder)
     sets = rows.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
-    found = candidates(sets.where("id is not null"), least=percent / 100 - 0.1)
-    groups = components(confirmed(found, docs, percent))
+    pairs, crowd = fresh_dir(spark, "near-pairs"), fresh_dir(spark, "crowded-texts")
+    candidates(sets.where("id is not null"), least=percent / 100 - 0.15).write.parquet(pairs)
+    found = spark.read.parquet(pairs)
+    groups = components(confirmed(found.where("a <> b"), docs, percent))
+    crowded = found.where("a = b").select(F.col("a").alias("doc_id")).join(groups, F.col("doc_id") == F.col("node"), "left")
+    crowded = crowded.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+    docs.select(F.col("doc_id").cast("long"), "text").join(crowded, "doc_id").dropDuplicates(["doc_id"]).write.parquet(crowd)
+    texts = spark.read.parquet(crowd)
+    more = confirmed(pairs_between_groups(texts, percent), texts, percent)
+    groups = components(more.union(groups.select("node", "component")))
     names = sets.select("name", "id").join(groups, F.col("id") == F.col("node"), "left").select("name", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return rows.select("doc_id", "n_shingles", "name").join(names, "name", "left").select(

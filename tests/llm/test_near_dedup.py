@@ -63,6 +63,26 @@ def test_a_large_group_of_edited_copies(spark, percent):
     assert np.mean([rows[d] == expected[d] for d in texts]) > 0.995
 
 
+@pytest.mark.parametrize("size", [200, 1200])
+def test_close_pairs_among_many_looser_relatives(spark, size):
+    rng = random.Random(size)
+    base, texts = [f"w{k}" for k in range(400)], {}
+
+    def edited(words, times):  # each edit changes five shingles
+        words = list(words)
+        for k in rng.sample(range(0, 400, 8), times):
+            words[k] = f"x{rng.randrange(10**9)}"
+        return words
+
+    for d in range(0, size, 2):  # relatives share about 0.82 of their shingles, under the limit of 0.85
+        one = edited(base, 4)
+        texts[d], texts[d + 1] = " ".join(one), " ".join(edited(one, 5) if d % 20 == 0 else edited(base, 4))
+    rows = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 85).collect()}
+    expected = {d: e[1] for d, e in _expected(texts).items()}
+    assert len(set(expected.values())) < size
+    assert rows == expected
+
+
 def test_odd_rows(spark):
     rows = [(4, None, 1), (3, "", 1), (9, "Two words", 1), (8, "two\twords", 1), (7, "two words more", 1), (None, "two words", 1), (None, "alone", 1), (11, "long text " * 40_000, 1), (12, "long text " * 40_001, 1), (12, "long text " * 40_001, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, name int")
