@@ -80,11 +80,13 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
     Components become floor(scale * x); a query never finds its own vec_id.
     Vectors that are null, empty, or hold null or non-finite components take
     no part, and only vectors of equal length are compared. Fewer than ``k``
-    rows are returned if there are no more. Other columns are not read.
+    rows are returned if there are no more. Repeated rows count once, and a
+    vec_id with several vectors is found once, at its best score. Other columns
+    are not read.
     Blocks of queries meet blocks of the index, each of bounded size.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("whole")
-    clean = lambda table: table.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), whole).withColumn("size", F.size("whole"))
+    clean = lambda table: table.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), whole).distinct().withColumn("size", F.size("whole"))
     rows, asked = clean(vectors), clean(queries)
     index_blocks, query_blocks = max(1, -(-rows.count() // index_rows)), max(1, -(-asked.count() // query_rows))
     place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias
@@ -99,16 +101,17 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
             ids = found["vec_id"].to_numpy()
             matrix = lambda t: t["whole"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
             index = BitSlicedIndex(matrix(found))
+            most = int(np.unique(ids, return_counts=True)[1].max())  # so many rows may stand for one vec_id
             for vec_id, query in zip(sought["vec_id"].to_pylist(), matrix(sought), strict=True):
                 own = np.flatnonzero(ids == vec_id)
-                best = index.top(query, k + max(0, len(own) - 1), int(own[0]) if len(own) else None)
+                best = index.top(query, k * most + max(0, len(own) - 1), int(own[0]) if len(own) else None)
                 out += [(vec_id, int(ids[b]), int(index.rows[b] @ query)) for b in best if ids[b] != vec_id]
         return pa.Table.from_arrays([pa.array([r[c] for r in out], pa.int64()) for c in range(3)], ["query_id", "vec_id", "score"])
 
     keys = ["size", "block", "part"]
     best = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
