@@ -1,17 +1,19 @@
 """Personal data in whole texts: fixed patterns, and terms that give them away.
 
 Addresses, card and phone numbers are found by pattern. A word can disclose
-one just as well: if it occurs almost only beside a certain value, whoever
+one just as well: if it occurs almost only together with a certain value, whoever
 reads the word learns the value. Co-occurrence over the whole corpus measures
 this as pointwise mutual information between word and value, relative to the
 value's own information. Words above a threshold are found too, in every
-document that holds the value, and ``sanitised`` replaces them all.
+document that holds personal data, and ``sanitised`` replaces them all.
 
 Everything is built from DataFrame functions; no Python runs on the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,31 +71,46 @@ def base_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), F.array_sort(F.concat(*map(valid, PATTERNS)))).otherwise(F.array().cast(SPANS))
 
 
-def disclosing_terms(found: DataFrame, words: DataFrame, threshold: float, contexts: int, reach: int) -> DataFrame:
-    """Words that give a value away, as (value, terms).
+def replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
+    """``text`` with each span replaced; of spans that overlap, the first stands for the whole."""
+
+    def replace(done: Column, s: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
+        out = F.when(s["start"] >= done["at"], F.concat(done["out"], between, by(s))).otherwise(done["out"])
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), out.alias("out"))
+
+    whole = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def words_of(text: Column) -> Column:
+    return F.array_distinct(F.split(F.lower(text), WORD))
+
 
-    ``found`` (text, base) has the documents with base spans, ``words`` (term, n)
-    the number of documents with each word and, at null, of all documents. A
-    word counts where it stands within ``reach`` characters of the value.
-    Equal surroundings count once, so copies of a document prove nothing, and
-    at least ``contexts`` different ones are needed.
+def disclosing_terms(texts: DataFrame, words: DataFrame, threshold: float, contexts: int, reach: int) -> DataFrame:
+    """Words that give a value away, as (term).
+
+    ``texts`` (key, text, base) has each different text with base spans once,
+    ``words`` (term, n) the number of different texts with each word outside of
+    base spans and, at null, of all texts. Value, word and both together are
+    counted in these texts, wherever in them they stand. Near copies of a
+    document prove nothing, so at least ``contexts`` different surroundings of
+    the value, up to ``reach`` characters on each side, are needed.
     """
-    near = found.select("text", F.explode("base").alias("span")).select(
-        F.col("span.value").alias("value"),
-        F.concat_ws(" ", F.substring("text", F.greatest(F.col("span.start") - reach + 1, F.lit(1)), F.least(F.col("span.start"), F.lit(reach))), F.substring("text", F.col("span.end") + 1, F.lit(reach))).alias("around"),
-    ).distinct()
-    values = near.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= contexts)
-    beside = (
-        near.select("value", F.explode(F.array_distinct(F.split(F.lower("around"), WORD))).alias("term"))
-        .where(F.length("term") > 2).groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= contexts)
-    )
+    start, end = F.col("span.start"), F.col("span.end")
+    around = F.xxhash64(F.substring("text", F.greatest(start - reach + 1, F.lit(1)), F.least(start, F.lit(reach))), F.substring("text", end + 1, F.lit(reach)))
+    held = texts.select("key", "text", F.explode("base").alias("span")).groupBy("key", F.col("span.value").alias("value")).agg(F.min(around).alias("around"))
+    values = held.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= contexts)
     total = words.where("term is null").select(F.col("n").alias("total"))
+    # No value can reach the threshold with a more common word.
+    most = values.agg(F.max("n_value").alias("most")).crossJoin(total).select((1 + F.pow("most", F.lit(threshold)) * F.pow("total", F.lit(1 - threshold))).alias("most"))
+    rare = words.where(F.length("term") > 2).join(F.broadcast(most), F.col("n") <= F.col("most")).select("term", "n")  # one row
+    held = held.join(values, "value")
+    terms = texts.join(held.select("key").distinct(), "key", "left_semi").select("key", F.explode(words_of(replaced(F.col("text"), F.col("base"), lambda s: F.lit(" ")))).alias("term")).join(rare, "term")
+    both = held.join(terms, "key").groupBy("value", "term", "n_value", "n", "around").count().groupBy("value", "term", "n_value", "n").agg(F.sum("count").alias("n_both"), F.count("*").alias("places"))
     information = F.log(F.col("total") / F.col("n_value"))
-    shared = F.log(F.col("n_both") * F.col("total") / (F.col("n_value") * F.greatest("n", "n_both")))
-    return (
-        beside.join(values, "value").join(words, "term").join(F.broadcast(total))  # one row
-        .where(shared >= threshold * information).groupBy("value").agg(F.collect_set("term").alias("terms"))
-    )
+    shared = F.log(F.col("n_both") * F.col("total") / (F.col("n_value") * F.col("n")))
+    return both.where(F.col("places") >= contexts).join(F.broadcast(total)).where(shared >= threshold * information).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, contexts: int = 3, reach: int = 60) -> DataFrame:
@@ -102,20 +119,24 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, contexts: int =
     Null text counts as empty and has no spans. Repeated rows each give a row.
     A span has its start, the place of its kind in ``KINDS``, end and value.
     """
-    spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
-    scanned = docs.select(F.struct("*").alias("row"), text.alias("text")).withColumn("base", base_spans(F.col("text")))
-    folder, counts = fresh_dir(spark, "personal-data"), fresh_dir(spark, "word-documents")
-    scanned.where(F.size("base") > 0).withColumn("key", F.monotonically_increasing_id()).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    each = F.array_append(F.array_distinct(F.split(F.lower("text"), WORD)), F.lit(None).cast("string"))
-    scanned.select(F.explode(each).alias("term")).groupBy("term").agg(F.count("*").alias("n")).where(f"term is null or n >= {contexts}").write.parquet(counts)
-    telling = disclosing_terms(found, spark.read.parquet(counts), threshold, contexts, reach)
-
-    held = found.select("key", F.explode("base.value").alias("value")).join(telling, "value").groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    spark, text = docs.sparkSession, F.coalesce("row.text", F.lit(""))
+    folder, counts, telling = (fresh_dir(spark, name) for name in ("personal-data", "word-texts", "telling-words"))
+    scanned = docs.select(F.struct("*").alias("row")).select("row", base_spans(text).alias("base"), F.md5(text).alias("name"))
+    scanned.withColumn("key", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder).withColumn("text", text)
+
+    first = rows.groupBy("name").agg(F.min("key").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copies = rows.select("name", "key").join(first, "name").where("key <> first").select("key")
+    texts = rows.select("key", "text", "base").join(copies, "key", "left_anti")
+    each = F.array_append(words_of(replaced(F.col("text"), F.col("base"), lambda s: F.lit(" "))), F.lit(None).cast("string"))
+    texts.select(F.explode(each).alias("term")).groupBy("term").agg(F.count("*").alias("n")).where(f"term is null or n >= {contexts}").write.parquet(counts)
+    disclosing_terms(texts.where(F.size("base") > 0), spark.read.parquet(counts), threshold, contexts, reach).write.parquet(telling)
+
+    held = rows.where(F.size("base") > 0).select("key", F.explode(words_of(F.col("text"))).alias("term")).join(spark.read.parquet(telling), "term").groupBy("key").agg(F.collect_set("term").alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    terms = F.when(F.col("terms").isNotNull(), matches(F.col("text"), pattern, "term")).otherwise(F.array().cast(SPANS))
-    more = found.join(held, "key", "left").select("row", "text", F.array_sort(F.concat("base", terms)).alias("spans"))
-    return scanned.where(F.size("base") == 0).select("row", "text", F.col("base").alias("spans")).union(more)
+    terms = matches(F.col("text"), pattern, "term")
+    spans = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("base", terms))).otherwise(F.col("base"))
+    return rows.join(held, "key", "left").select("row", "text", spans.alias("spans"))
 
 
 def described(spans: Column) -> Column:
@@ -130,14 +151,7 @@ def sanitised(found: DataFrame) -> DataFrame:
     Of spans that overlap, the first names the whole; null text stays null.
     """
     kind = lambda s: F.get(F.array(*[F.lit(f"[{k}]") for k in KINDS]), s["kind"])
-
-    def replace(done: Column, s: Column) -> Column:
-        between = F.substring("text", done["at"] + 1, s["start"] - done["at"])
-        out = F.when(s["start"] >= done["at"], F.concat(done["out"], between, kind(s))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), out.alias("out"))
-
-    whole = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, lambda done: F.concat(done["out"], F.substring("text", done["at"] + 1, F.length("text"))))
-    text = F.when((F.size("spans") > 0), whole).otherwise(F.col("row.text"))
+    text = F.when(F.size("spans") > 0, replaced(F.col("text"), F.col("spans"), kind)).otherwise(F.col("row.text"))
     return found.select("row", text.alias("clean")).select(F.col("row").withField("text", F.col("clean")).alias("row")).select("row.*")
 
 

@@ -61,3 +61,13 @@ def test_words_that_give_a_value_away(spark):
     assert "Quillon" not in clean[0] and "[term]" in clean[0] and clean[0].startswith("report")
     assert clean[7] == "report from Petra, [email]"  # one sentence, copied
     assert clean[100] == rows[100]
+
+
+def test_copies_and_distance_do_not_hide_a_telling_word(spark):
+    # Names and addresses are made up for the test.
+    far = " ".join(["and so on"] * 30)
+    rows = [f"Quillon wrote note {k}a. {far} Reach q.one@example.com for {k}b" for k in range(6)]
+    rows += [rows[0]] * 300 + [f"another report about item{k}" for k in range(400)]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    clean = {r["doc_id"]: r["text"] for r in sanitised(found).collect()}
+    assert all(clean[k].startswith("[term] ") for k in range(306))
