@@ -5,7 +5,7 @@ one just as well: if it occurs almost only together with a certain value, whoeve
 reads the word learns the value. Co-occurrence over the whole corpus measures
 this as pointwise mutual information between word and value, relative to the
 value's own information. Words above a threshold are found too, in every
-document that holds personal data, and ``sanitised`` replaces them all.
+document whether it holds the value or not, and ``sanitised`` replaces them all.
 
 Everything is built from DataFrame functions; no Python runs on the data.
 """
@@ -132,7 +132,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, contexts: int =
     texts.select(F.explode(each).alias("term")).groupBy("term").agg(F.count("*").alias("n")).where(f"term is null or n >= {contexts}").write.parquet(counts)
     disclosing_terms(texts.where(F.size("base") > 0), spark.read.parquet(counts), threshold, contexts, reach).write.parquet(telling)
 
-    held = rows.where(F.size("base") > 0).select("key", F.explode(words_of(F.col("text"))).alias("term")).join(spark.read.parquet(telling), "term").groupBy("key").agg(F.collect_set("term").alias("terms"))
+    held = rows.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(spark.read.parquet(telling), "term").groupBy("key").agg(F.collect_set("term").alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     terms = matches(F.col("text"), pattern, "term")
     spans = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("base", terms))).otherwise(F.col("base"))

@@ -71,3 +71,12 @@ def test_copies_and_distance_do_not_hide_a_telling_word(spark):
     found = find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
     clean = {r["doc_id"]: r["text"] for r in sanitised(found).collect()}
     assert all(clean[k].startswith("[term] ") for k in range(306))
+
+
+def test_a_telling_word_is_found_without_its_value(spark):
+    # Names and addresses are made up for the test.
+    rows = [f"report {k}a: Quillon can be reached at q.one@example.com, says note {k}b" for k in range(6)]
+    rows += ["Yesterday QUILLON was here"] + [f"another report about item{k}" for k in range(400)]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    clean = {r["doc_id"]: r["text"] for r in sanitised(found).collect()}
+    assert clean[6] == "Yesterday [term] was here"
