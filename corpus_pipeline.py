@@ -15,8 +15,12 @@ from spendcast.session import fresh_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in some language; those without a single letter go."""
-    return language_id.identify_languages(docs, carry=True).where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
+    """Documents in some language; those without a single letter go.
+
+    Without labelled rows no language is known, and every text with a letter stays.
+    """
+    known = (F.col("lang_pred") != language_id.UNKNOWN) | F.col("row.text").rlike(r"\p{L}")
+    return language_id.identify_languages(docs, carry=True).where(known).select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,3 +25,8 @@ def test_each_stage_takes_effect(spark, tables_root, scratch):
     assert 10**9 + 1 not in single and len(single) < len(clean)
     assert private.keys() == single.keys() == packed.keys()
     assert "[email]" in private[10**9 + 2]["text"]
+
+
+def test_texts_stay_if_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34 !", None), (3, None, None), (4, "日本語", None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
