@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from spendcast.llm.chunks import _BYTE_SYMBOLS, ChunkEncoder, tokenizer_path
 from spendcast.session import fresh_dir
 
-BLOCK_DOCS, BLOCK_BYTES = 4096, 4_000_000
+BLOCK_DOCS, BLOCK_BYTES = 4096, 2_000_000
 STEPS = 8  # places tried on each side of the middle before all of an interval are
 DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 # Of each pair: in how many of the block's documents it is linked; behind each other, the places of these and their links.
@@ -61,7 +61,7 @@ def common_ends(a: np.ndarray, b: np.ndarray, begin: np.ndarray, end: np.ndarray
         parted = cut >= 0
         begin, end, cut = begin[parted], end[parted], cut[parted]
         cuts[cut] = True
-        begin, end = np.concatenate([begin, cut + 1]), np.concatenate([cut + 1, end])
+        begin, end = (np.column_stack(halves).ravel() for halves in ((begin, cut + 1), (cut + 1, end)))
         begin, end = begin[end - begin > 1], end[end - begin > 1]
     return cuts
 
@@ -92,7 +92,7 @@ class Aligner:
     def __init__(self, byte_level: str, pieces: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.a = ChunkEncoder(byte_level, keep_space=True)
+        self.a = ChunkEncoder(byte_level, keep_space=True, max_chunks=500_000)
         self.a.tokenizer.encode_special_tokens = True  # their strings in a text are plain text
         self.a.special = []
         symbols = {ord(s): b for b, s in _BYTE_SYMBOLS.items()}
@@ -107,13 +107,14 @@ class Aligner:
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray] | None]:
         """Both tokenizers' ids of each text; None where a text is null or empty or its tokens don't spell it."""
-        out = []
-        for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1), strict=True):
-            spaced = f" {text}"
-            a = np.frombuffer(self.a.encode_text(spaced), np.uint32).astype(np.int64) if text else []
-            spelt = text and b"".join(map(self.raw_b.__getitem__, b)) == b"".join(map(self.raw_a.__getitem__, a.tolist())) == spaced.encode()
-            out.append((a, np.array(b, np.int64)) if spelt else None)
-        return out
+        return [self._encode_text(text) if text else None for text in texts]
+
+    def _encode_text(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        # The encoder is faster where a letter comes before the first space; its id goes again.
+        a, b = memoryview(self.a.encode_text(f"x {text}")).cast("I")[1:], self.b.encode(text)
+        if not b"".join(map(self.raw_b.__getitem__, b)) == b"".join(map(self.raw_a.__getitem__, a)) == f" {text}".encode():
+            return None
+        return np.frombuffer(a, np.uint32).astype(np.int64), np.array(b, np.int64)
 
     def align(self, doc_ids: list[int | None], texts: list[str | None]) -> dict:
         """One row of ``BLOCKS``, but for its block."""
