@@ -28,16 +28,19 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendcast.functions.numeric import quotient, total
 from spendcast.functions.time import MICROS_PER_DAY, as_utc, ts_literal, utc_day
 from spendcast.operators.features import (
     ADD_TO_CART,
     BEHAVIOUR_DAYS,
+    EVENT_COLUMNS,
     FEATURE_COLUMNS,
     FEATURE_TYPES,
     PURCHASE_WINDOWS,
 )
 from spendcast.session import checkpointed
 from spendcast.sources.sale_lines import distinct_lines
+from spendcast.sources.web_events import first_copies
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -83,12 +86,12 @@ def feature_history(lines: DataFrame, events: DataFrame, cutoffs) -> DataFrame:
         distinct_lines(lines.where(F.col("ts") <= ts_literal(instants[-1])))
         .groupBy("CustomerID", "InvoiceNo", _span(us, cuts, PURCHASE_WINDOWS).alias("span"),
                  _known(lines, cuts).alias("known"))
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.sum("amount").alias("spend"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), total("amount").alias("spend"))
         .withColumn("us", F.unix_micros("first_ts")))
 
     # Cumulative part: bucket = index of the first cutoff at or after the span.
     bucket = F.greatest(F.size(F.filter(_longs(cuts), lambda a: a < F.col("us"))), F.col("known"))
-    sums = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("spend").alias("spend")]
+    sums = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), total("spend").alias("spend")]
     first_bucket = F.min("b").over(Window.partitionBy("CustomerID", "InvoiceNo"))
     by_bucket = (spans.groupBy("CustomerID", "InvoiceNo", bucket.alias("b")).agg(*sums)
                  .withColumn("new_invoice", (F.col("b") == first_bucket).cast("int"))
@@ -97,16 +100,16 @@ def feature_history(lines: DataFrame, events: DataFrame, cutoffs) -> DataFrame:
     carried = by_bucket.withColumn("j", F.explode(F.sequence(F.col("b"), F.lit(len(cuts) - 1))))
     cumulative = carried.groupBy("CustomerID", _longs(cuts)[F.col("j")].alias("cut")).agg(
         F.min("first_ts").alias("first_purchase"), F.max("last_ts").alias("last_purchase"),
-        F.sum("new_invoices").alias("frequency"), F.sum("spend").alias("total_spend"))
+        F.sum("new_invoices").alias("frequency"), total("spend").alias("total_spend"))
 
     # Trailing windows: each sum meets only the cutoffs whose window holds it.
     touched = spans.withColumn("cut", F.explode(_holding(F.col("us"), cuts, max(PURCHASE_WINDOWS))))
     per_invoice_aggs, per_customer_aggs = [], []
     for n in PURCHASE_WINDOWS:
         inside = F.col("us") >= F.col("cut") - F.lit(n * MICROS_PER_DAY)
-        per_invoice_aggs += [F.max(inside).alias(f"in_{n}d"), F.sum(F.when(inside, F.col("spend"))).alias(f"s_{n}d")]
+        per_invoice_aggs += [F.max(inside).alias(f"in_{n}d"), total(F.when(inside, F.col("spend"))).alias(f"s_{n}d")]
         per_customer_aggs += [F.count_if(f"in_{n}d").alias(f"purchase_count_{n}d"),
-                              F.coalesce(F.sum(f"s_{n}d"), F.lit(0.0)).alias(f"total_spend_{n}d")]
+                              F.coalesce(total(f"s_{n}d"), F.lit(0.0)).alias(f"total_spend_{n}d")]
     trailing = (touched.groupBy("CustomerID", "cut", "InvoiceNo").agg(*per_invoice_aggs)
                 .groupBy("CustomerID", "cut").agg(*per_customer_aggs))
 
@@ -115,7 +118,7 @@ def feature_history(lines: DataFrame, events: DataFrame, cutoffs) -> DataFrame:
         "EventTime", F.timestamp_micros("cut"))
     derived = {
         "recency": utc_day("last_purchase") - utc_day("first_purchase"),
-        "monetary": F.col("total_spend") / F.col("frequency"),
+        "monetary": quotient("total_spend", "frequency"),
         "T": utc_day("EventTime") - utc_day("first_purchase"),
     }
     return rows.select("CustomerID", *[
@@ -128,10 +131,7 @@ def _behaviour_history(events: DataFrame, instants: list[dt.datetime], cuts: lis
     earliest = ts_literal(instants[0] - dt.timedelta(days=BEHAVIOUR_DAYS))
     in_range = (F.col("CustomerID").isNotNull() & (F.col("event_timestamp") >= earliest)
                 & (F.col("event_timestamp") <= ts_literal(instants[-1])))
-    spans = (events.where(in_range)
-             .select("CustomerID", "session_id", "event_id", "event_timestamp", "session_duration_seconds", "event_type",
-                     _known(events, cuts).alias("known"))
-             .distinct()
+    spans = (first_copies(events.where(in_range).select(*EVENT_COLUMNS, _known(events, cuts).alias("known")))
              .groupBy("CustomerID", "session_id", _span(us, cuts, (BEHAVIOUR_DAYS,)).alias("span"), "known")
              .agg(F.min(us).alias("us"),
                   F.sum("session_duration_seconds").alias("duration_sum"),

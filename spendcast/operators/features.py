@@ -29,8 +29,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.numeric import quotient, total
 from spendcast.functions.time import add_months, as_utc, ts_literal, utc_day
 from spendcast.sources.sale_lines import distinct_lines
+from spendcast.sources.web_events import first_copies
 
 FEATURE_COLUMNS = [
     "recency", "frequency", "monetary", "T",
@@ -40,6 +42,7 @@ FEATURE_COLUMNS = [
 PURCHASE_WINDOWS = (30, 90)
 BEHAVIOUR_DAYS = 90
 ADD_TO_CART = "add_to_cart"
+EVENT_COLUMNS = ["event_id", "received_at", "event_timestamp", "CustomerID", "session_id", "session_duration_seconds", "event_type"]
 
 FEATURE_TYPES = {
     "recency": "bigint", "frequency": "bigint", "monetary": "double", "T": "bigint",
@@ -51,10 +54,12 @@ FEATURE_TYPES = {
 FEATURE_ROW_COLUMNS = ["CustomerID", *FEATURE_COLUMNS, "EventTime"]
 
 
-def purchase_summary(lines: DataFrame, as_of, windows=PURCHASE_WINDOWS, label_months: int | None = None) -> DataFrame:
+def purchase_summary(lines: DataFrame, as_of, windows=PURCHASE_WINDOWS, label_months: int | None = None,
+                     copies: bool = True) -> DataFrame:
     """Per customer with a line at or before ``as_of``: raw purchase aggregates.
 
-    ``lines`` is the output of ``sale_lines`` (copies not yet removed).
+    ``lines`` is the output of ``sale_lines``; without ``copies``, of
+    ``purchase_sums.read_sums``, where no row repeats another.
     Columns: CustomerID, first_purchase, last_purchase, frequency,
     total_spend (null when every price is null), and for each
     window N purchase_count_{N}d and spend_{N}d. With
@@ -62,37 +67,38 @@ def purchase_summary(lines: DataFrame, as_of, windows=PURCHASE_WINDOWS, label_mo
     """
     a = as_utc(as_of)
     upper = add_months(a, label_months) if label_months else a
-    d = distinct_lines(lines.where(F.col("ts") <= ts_literal(upper)))
+    d = lines.where(F.col("ts") <= ts_literal(upper))
+    d = distinct_lines(d) if copies else d
     past = F.col("ts") <= ts_literal(a)
     invoice_aggs = [
         F.min(F.when(past, F.col("ts"))).alias("first_ts"),
         F.max(F.when(past, F.col("ts"))).alias("last_ts"),
-        F.sum(F.when(past, F.col("amount"))).alias("spend"),
+        total(F.when(past, F.col("amount"))).alias("spend"),
         F.max(past).alias("has_past"),
     ]
     for n in windows:
         inside = past & (F.col("ts") >= ts_literal(a - dt.timedelta(days=n)))
         invoice_aggs += [
             F.max(inside).alias(f"in_{n}d"),
-            F.sum(F.when(inside, F.col("amount"))).alias(f"spend_{n}d"),
+            total(F.when(inside, F.col("amount"))).alias(f"spend_{n}d"),
         ]
     if label_months:
-        invoice_aggs.append(F.sum(F.when(F.col("ts") > ts_literal(a), F.col("amount"))).alias("future"))
+        invoice_aggs.append(total(F.when(F.col("ts") > ts_literal(a), F.col("amount"))).alias("future"))
     invoices = d.groupBy("CustomerID", "InvoiceNo").agg(*invoice_aggs)
 
     customer_aggs = [
         F.min("first_ts").alias("first_purchase"),
         F.max("last_ts").alias("last_purchase"),
         F.count_if("has_past").alias("frequency"),
-        F.sum("spend").alias("total_spend"),
+        total("spend").alias("total_spend"),
     ]
     for n in windows:
         customer_aggs += [
             F.count_if(f"in_{n}d").alias(f"purchase_count_{n}d"),
-            F.sum(f"spend_{n}d").alias(f"spend_{n}d"),
+            total(f"spend_{n}d").alias(f"spend_{n}d"),
         ]
     if label_months:
-        customer_aggs.append(F.sum("future").alias("future_spend"))
+        customer_aggs.append(total("future").alias("future_spend"))
     return invoices.groupBy("CustomerID").agg(*customer_aggs).where(F.col("frequency") > 0)
 
 
@@ -110,7 +116,7 @@ def _rfmt_columns(as_of) -> list:
     return [
         (utc_day("last_purchase") - utc_day("first_purchase")).alias("recency"),
         F.col("frequency"),
-        (F.col("total_spend").cast("double") / F.col("frequency")).alias("monetary"),
+        quotient("total_spend", "frequency").alias("monetary"),
         (a_day - utc_day("first_purchase")).alias("T"),
     ]
 
@@ -143,9 +149,9 @@ def trailing_purchase_window(lines: DataFrame, as_of, windows=PURCHASE_WINDOWS)
 def behavioral_summary(events: DataFrame, as_of, days: int = BEHAVIOUR_DAYS) -> DataFrame:
     """Sessions, mean session duration and add-to-cart events in [A - days, A].
 
-    ``events`` are landed web events; redelivered copies (same event_id,
-    possibly later received_at) count once. The time filter is pushed to the
-    Parquet scan.
+    ``events`` are landed web events; of the copies of an event in the window,
+    the one received first counts. The time filter is pushed to the Parquet
+    scan.
     """
     a = as_utc(as_of)
     in_window = (
@@ -153,14 +159,10 @@ def behavioral_summary(events: DataFrame, as_of, days: int = BEHAVIOUR_DAYS) ->
         & (F.col("event_timestamp") >= ts_literal(a - dt.timedelta(days=days)))
         & (F.col("event_timestamp") <= ts_literal(a))
     )
-    ev = events.where(in_window).select(
-        "CustomerID", "session_id", "event_id", "session_duration_seconds", "event_type")
-    # Copies of an event agree in every column read here, so a plain distinct
-    # removes them, combining copies map-side; the later groupings are partial
-    # aggregates too, so neither a hot customer nor a hot session gathers its
-    # raw events in one task.
-    distinct_events = ev.distinct()
-    sessions = distinct_events.groupBy("CustomerID", "session_id").agg(
+    # Copies are combined within each task before they move; the later groupings
+    # are partial aggregates too, so neither a hot customer nor a hot session
+    # gathers its raw events in one task.
+    sessions = first_copies(events.where(in_window).select(*EVENT_COLUMNS)).groupBy("CustomerID", "session_id").agg(
         F.sum("session_duration_seconds").alias("duration_sum"),
         F.count("session_duration_seconds").alias("duration_n"),
         F.count_if(F.col("event_type") == F.lit(ADD_TO_CART)).alias("add_to_cart"),
@@ -192,9 +194,9 @@ def feature_rows(purchases: DataFrame, behaviour: DataFrame, as_of, keep: tuple
     return filled
 
 
-def customer_features(lines: DataFrame, events: DataFrame, as_of) -> DataFrame:
+def customer_features(lines: DataFrame, events: DataFrame, as_of, copies: bool = True) -> DataFrame:
     """Each customer's eleven features as of ``as_of`` (the daily snapshot)."""
-    return feature_rows(purchase_summary(lines, as_of), behavioral_summary(events, as_of), as_of)
+    return feature_rows(purchase_summary(lines, as_of, copies=copies), behavioral_summary(events, as_of), as_of)
 
 
 def forward_spend_label(lines: DataFrame, as_of, observed_until=None, months: int = 12) -> DataFrame:

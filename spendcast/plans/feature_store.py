@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.time import as_utc, ts_literal, weekly_cutoffs
 from spendcast.operators import feature_store as fs
+from spendcast.operators import purchase_sums
 from spendcast.operators.feature_history import feature_history
 from spendcast.operators.features import FEATURE_ROW_COLUMNS, customer_features
 from spendcast.plans.features import DEFAULT_AS_OF, load_sale_lines
 from spendcast.session import checkpointed, fresh_dir
 from spendcast.sources.requests import accepted_request_lines, parse_request_lines
 from spendcast.sources.tables import read_table
+from spendcast.sources.web_events import FIRST_COPY_SQL
 
 FIRST_CUTOFF = "2023-01-02T00:00:00+00:00"
 LAST_CUTOFF = "2023-07-03T00:00:00+00:00"
@@ -37,18 +39,23 @@ def daily_feature_publish(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
                           store: str | None = None) -> DataFrame:
     """Compute features as of a cutoff and publish them as that day's snapshot.
 
-    Re-running a date replaces only its partition. The number of published
-    rows is appended to ``<store>/_publish_log``.
+    Only sale lines loaded since the store's last run are read; they are added
+    to the purchase sums in ``<store>/purchases``, from which the features
+    come, so the result equals one from all lines. Re-running a date replaces
+    only its partition. The snapshot is merged into the latest table, and the
+    number of published rows is appended to ``<store>/_publish_log``.
     """
     root = _store(spark, store, "feature-store")
-    feats = customer_features(load_sale_lines(spark, tables_dir, until=as_of),
-                              read_table(spark, tables_dir, "web_events"), as_of)
+    purchase_sums.add_new_lines(read_table(spark, tables_dir, "transactions"), f"{root}/purchases")
+    feats = customer_features(purchase_sums.read_sums(spark, f"{root}/purchases"),
+                              read_table(spark, tables_dir, "web_events"), as_of, copies=False)
     rows = fs.write_snapshots(feats, f"{root}/snapshots", [as_of])
     day = as_utc(as_of).date()
+    published = fs.read_history(spark, f"{root}/snapshots").where(F.col(fs.SNAPSHOT_PARTITION) == F.lit(day))
+    fs.update_latest(published, f"{root}/latest")
     log = spark.createDataFrame([(day, rows, dt.datetime.now(dt.timezone.utc))], PUBLISH_LOG_SCHEMA)
     log.write.mode("append").parquet(f"{root}/_publish_log")
-    history = fs.read_history(spark, f"{root}/snapshots")
-    return history.where(F.col(fs.SNAPSHOT_PARTITION) == F.lit(day)).select(*FEATURE_ROW_COLUMNS)
+    return published.select(*FEATURE_ROW_COLUMNS)
 
 
 def weekly_history(spark: SparkSession, tables_dir: str, first=FIRST_CUTOFF, last=LAST_CUTOFF) -> DataFrame:
@@ -59,21 +66,32 @@ def weekly_history(spark: SparkSession, tables_dir: str, first=FIRST_CUTOFF, las
 
 def feature_history_backfill(spark: SparkSession, tables_dir: str, first=FIRST_CUTOFF, last=LAST_CUTOFF,
                              store: str | None = None) -> DataFrame:
-    """Rebuild one snapshot partition per weekly cutoff; reruns replace only those dates."""
+    """Rebuild one snapshot partition per weekly cutoff; reruns replace only those dates.
+
+    Their newest rows are merged into the store's latest table.
+    """
     root = _store(spark, store, "feature-store")
     fs.write_snapshots(weekly_history(spark, tables_dir, first, last), f"{root}/snapshots", weekly_cutoffs(first, last))
-    history = fs.read_history(spark, f"{root}/snapshots")
-    return fs.snapshots_between(history, first, last).select(*FEATURE_ROW_COLUMNS)
+    rebuilt = fs.snapshots_between(fs.read_history(spark, f"{root}/snapshots"), first, last).select(*FEATURE_ROW_COLUMNS)
+    if store:
+        fs.update_latest(fs.latest_per_customer(rebuilt), f"{root}/latest")
+    return rebuilt
 
 
-def latest_features(spark: SparkSession, tables_dir: str, as_of=LAST_CUTOFF, store: str | None = None) -> DataFrame:
-    """Each customer's newest weekly snapshot row at or before ``as_of``.
+def latest_features(spark: SparkSession, tables_dir: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Each customer's newest snapshot row, or the newest at or before ``as_of``.
 
-    A customer in one snapshot is in every later one, so without a ``store``
-    only the newest cutoff up to ``as_of`` is built.
+    With a ``store`` the newest rows are read from its latest table, and those
+    of an earlier time from the snapshot history. Without one the newest weekly
+    cutoff is built from the raw tables; a customer in one snapshot is in every
+    later one, so it holds them all.
     """
+    if store and as_of is None:
+        latest = fs.read_latest_table(spark, f"{store}/latest")
+        return latest if latest else fs.latest_per_customer(fs.read_history(spark, f"{store}/snapshots"))
     if store:
         return fs.as_of_rows(fs.read_history(spark, f"{store}/snapshots"), as_of)
+    as_of = as_of or LAST_CUTOFF
     cutoffs = [c for c in weekly_cutoffs(FIRST_CUTOFF, LAST_CUTOFF) if c <= as_utc(as_of)]
     newest = (cutoffs or [as_utc(FIRST_CUTOFF)])[-1]
     rows = customer_features(load_sale_lines(spark, tables_dir, until=newest),
@@ -114,8 +132,7 @@ def feature_latest_merge(spark: SparkSession, tables_dir: str, table: str | None
     else:
         snapshot = customer_features(load_sale_lines(spark, tables_dir, until=snapshot_as_of),
                                      read_table(spark, tables_dir, "web_events"), snapshot_as_of)
-    path = fs.write_version(fs.merge_latest(previous, snapshot), root)
-    return spark.read.parquet(path).select(*FEATURE_ROW_COLUMNS)
+    return fs.read_version(spark, fs.write_version(fs.merge_latest(previous, snapshot), root))
 
 
 def feature_record_encode(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -188,9 +205,11 @@ purchases AS (
   FROM past GROUP BY A, CustomerID
 ),
 events AS (
-  SELECT DISTINCT event_id, CustomerID, session_id, timezone('UTC', event_timestamp) AS ts,
-         session_duration_seconds, event_type
-  FROM web_events WHERE CustomerID IS NOT NULL AND event_timestamp IS NOT NULL
+  SELECT event_id, CustomerID, session_id, timezone('UTC', event_timestamp) AS ts, session_duration_seconds, event_type
+  FROM web_events
+  WHERE CustomerID IS NOT NULL AND timezone('UTC', event_timestamp) >= TIMESTAMP '{first} 00:00:00' - INTERVAL 90 DAY
+    AND timezone('UTC', event_timestamp) <= TIMESTAMP '{last} 00:00:00'
+  {FIRST_COPY_SQL}
 ),
 behaviour AS (
   SELECT c.A, e.CustomerID, count(DISTINCT e.session_id) AS sessions, avg(e.session_duration_seconds) AS dur,
@@ -233,14 +252,14 @@ records AS (
   UNPIVOT (
     SELECT CustomerID AS _key, CAST(CustomerID AS VARCHAR) AS CustomerID,
            CAST(recency AS VARCHAR) AS recency, CAST(frequency AS VARCHAR) AS frequency,
-           CAST(CAST(round(round(monetary, 9), 6) AS DECIMAL(38,6)) AS VARCHAR) AS monetary,
+           CAST(CAST(round(monetary, 6) AS DECIMAL(38,6)) AS VARCHAR) AS monetary,
            CAST(T AS VARCHAR) AS T,
            CAST(purchase_count_30d AS VARCHAR) AS purchase_count_30d,
-           CAST(CAST(round(round(total_spend_30d, 9), 6) AS DECIMAL(38,6)) AS VARCHAR) AS total_spend_30d,
+           CAST(CAST(round(total_spend_30d, 6) AS DECIMAL(38,6)) AS VARCHAR) AS total_spend_30d,
            CAST(purchase_count_90d AS VARCHAR) AS purchase_count_90d,
-           CAST(CAST(round(round(total_spend_90d, 9), 6) AS DECIMAL(38,6)) AS VARCHAR) AS total_spend_90d,
+           CAST(CAST(round(total_spend_90d, 6) AS DECIMAL(38,6)) AS VARCHAR) AS total_spend_90d,
            CAST(total_sessions_90d AS VARCHAR) AS total_sessions_90d,
-           CAST(CAST(round(round(avg_session_duration_90d, 9), 6) AS DECIMAL(38,6)) AS VARCHAR) AS avg_session_duration_90d,
+           CAST(CAST(round(avg_session_duration_90d, 6) AS DECIMAL(38,6)) AS VARCHAR) AS avg_session_duration_90d,
            CAST(add_to_cart_count_90d AS VARCHAR) AS add_to_cart_count_90d,
            strftime(EventTime, '%Y-%m-%dT%H:%M:%SZ') AS EventTime
     FROM latest)
@@ -252,13 +271,13 @@ SELECT _key AS CustomerID, FeatureName, ValueAsString FROM records"""
 
 FEATURE_RECORD_DECODE_SQL = FEATURE_TABLE_LATEST_SQL.replace("\nSELECT * FROM latest", "") + r"""
 SELECT CustomerID, CAST(recency AS DOUBLE) AS recency, CAST(frequency AS DOUBLE) AS frequency,
-       CAST(CAST(round(round(monetary, 9), 6) AS DECIMAL(38,6)) AS DOUBLE) AS monetary, CAST(T AS DOUBLE) AS T,
+       CAST(CAST(round(monetary, 6) AS DECIMAL(38,6)) AS DOUBLE) AS monetary, CAST(T AS DOUBLE) AS T,
        CAST(purchase_count_30d AS DOUBLE) AS purchase_count_30d,
-       CAST(CAST(round(round(total_spend_30d, 9), 6) AS DECIMAL(38,6)) AS DOUBLE) AS total_spend_30d,
+       CAST(CAST(round(total_spend_30d, 6) AS DECIMAL(38,6)) AS DOUBLE) AS total_spend_30d,
        CAST(purchase_count_90d AS DOUBLE) AS purchase_count_90d,
-       CAST(CAST(round(round(total_spend_90d, 9), 6) AS DECIMAL(38,6)) AS DOUBLE) AS total_spend_90d,
+       CAST(CAST(round(total_spend_90d, 6) AS DECIMAL(38,6)) AS DOUBLE) AS total_spend_90d,
        CAST(total_sessions_90d AS DOUBLE) AS total_sessions_90d,
-       CAST(CAST(round(round(avg_session_duration_90d, 9), 6) AS DECIMAL(38,6)) AS DOUBLE) AS avg_session_duration_90d,
+       CAST(CAST(round(avg_session_duration_90d, 6) AS DECIMAL(38,6)) AS DOUBLE) AS avg_session_duration_90d,
        CAST(add_to_cart_count_90d AS DOUBLE) AS add_to_cart_count_90d
 FROM latest"""
 

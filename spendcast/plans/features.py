@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.operators import features as feat
 from spendcast.sources.sale_lines import sale_lines, typed_transactions
 from spendcast.sources.tables import read_table
+from spendcast.sources.web_events import FIRST_COPY_SQL
 
 DEFAULT_AS_OF = "2023-07-01T00:00:00+00:00"
 DEFAULT_OBSERVED_UNTIL = "2024-07-01T00:00:00+00:00"
@@ -103,11 +104,12 @@ purchases AS (
 
 BEHAVIOUR_SQL = r"""
 events AS (
-  SELECT DISTINCT event_id, CustomerID, session_id, event_timestamp, session_duration_seconds, event_type
+  SELECT event_id, CustomerID, session_id, event_timestamp, session_duration_seconds, event_type
   FROM web_events
   WHERE CustomerID IS NOT NULL
     AND event_timestamp >= TIMESTAMPTZ '2023-04-02 00:00:00+00'
     AND event_timestamp <= TIMESTAMPTZ '2023-07-01 00:00:00+00'
+  """ + FIRST_COPY_SQL + r"""
 ),
 behaviour AS (
   SELECT CustomerID,

@@ -18,6 +18,7 @@ from spendcast.plans.features import load_sale_lines, typed_sale_lines
 from spendcast.session import fresh_dir
 from spendcast.sources.files import write_json_lines, write_partitioned
 from spendcast.sources.tables import TRANSACTIONS, read_table
+from spendcast.sources.web_events import FIRST_COPY_SQL, first_copies
 
 DEFAULT_LOAD_DAY = dt.date(2024, 6, 26)
 DEFAULT_RESTATEMENT_DAY = dt.date(2023, 5, 28)
@@ -64,7 +65,8 @@ def late_line_restatement(spark: SparkSession, tables_dir: str, load_day=DEFAULT
     """Weekly snapshots changed by a load day's late lines, per customer.
 
     The affected snapshot dates are then rebuilt in ``store`` (a fresh
-    folder when not given) with dynamic partition overwrite.
+    folder when not given) with dynamic partition overwrite, and its latest
+    table takes their rows where it has none newer.
     """
     day = _as_date(load_day)
     cutoffs = weekly_cutoffs(first, last)
@@ -74,7 +76,11 @@ def late_line_restatement(spark: SparkSession, tables_dir: str, load_day=DEFAULT
     if affected:
         rebuilt = feature_history(load_sale_lines(spark, tables_dir, until=max(affected)),
                                   read_table(spark, tables_dir, "web_events"), affected)
-        fs.write_snapshots(rebuilt, f"{store or fresh_dir(spark, 'feature-store')}/snapshots", affected)
+        root = store or fresh_dir(spark, "feature-store")
+        fs.write_snapshots(rebuilt, f"{root}/snapshots", affected)
+        if store:
+            history = fs.read_history(spark, f"{root}/snapshots")
+            fs.update_latest(fs.latest_per_customer(fs.snapshots_between(history, affected[0], affected[-1])), f"{root}/latest")
     return impact
 
 
@@ -85,7 +91,7 @@ def typed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed web events once per event_id, keeping the first arrival."""
-    return ing.first_arrivals(read_table(spark, tables_dir, "web_events"))
+    return first_copies(read_table(spark, tables_dir, "web_events"))
 
 
 def prediction_warehouse_load(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -132,11 +138,10 @@ WHERE l.ts IS NOT NULL
 GROUP BY c.A, l.CustomerID"""
 
 EVENT_REDELIVERY_DEDUP_SQL = r"""
-SELECT event_id, any_value(CustomerID) AS CustomerID, any_value(session_id) AS session_id,
-       timezone('UTC', any_value(event_timestamp)) AS event_timestamp,
-       any_value(session_duration_seconds) AS session_duration_seconds,
-       any_value(event_type) AS event_type, any_value(page) AS page, timezone('UTC', min(received_at)) AS received_at
-FROM web_events GROUP BY event_id"""
+SELECT event_id, CustomerID, session_id, timezone('UTC', event_timestamp) AS event_timestamp, session_duration_seconds,
+       event_type, page, timezone('UTC', received_at) AS received_at
+FROM web_events
+""" + FIRST_COPY_SQL
 
 PREDICTION_WAREHOUSE_LOAD_SQL = r"""
 WITH r AS (SELECT DISTINCT run_id, model_version, CustomerID, CLV_Prediction, scored_at FROM prediction_log)

@@ -24,6 +24,7 @@ from spendcast.session import checkpointed, fresh_dir
 from spendcast.sources.files import write_json_lines
 from spendcast.sources.sale_lines import distinct_lines, sale_lines
 from spendcast.sources.tables import read_table
+from spendcast.sources.web_events import first_copies
 
 # Smallest change of a feature value that counts as a change.
 TOLERANCE = 0.005
@@ -90,17 +91,6 @@ def model_performance_monitor(spark: SparkSession, tables_dir: str, observed_unt
     return report
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """The first received copy of each event; ties go to the smallest time, then session."""
-    def last_if_null(name: str) -> list:
-        return [F.col(name).isNull(), F.col(name)]
-
-    order = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(
-        [F.col("received_at"), *last_if_null("event_timestamp"), *last_if_null("session_id")])])
-    row = F.struct(*[F.col(c) for c in events.columns])
-    return events.groupBy("event_id").agg(F.min_by(row, order).alias("_row")).select("_row.*")
-
-
 def feature_changes(final: DataFrame, served: DataFrame, cutoffs: list) -> DataFrame:
     """Per cutoff and feature: customers, how many changed, and the mean change."""
     theirs = served.select("CustomerID", "EventTime", *[F.col(c).alias(f"served_{c}") for c in FEATURE_COLUMNS])

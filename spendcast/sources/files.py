@@ -12,6 +12,20 @@ CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSS
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the folders in ``path`` that begin with ``prefix``; none if there is no such path."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(folder) if fs.exists(folder) else []
+    return [s.getPath().getName() for s in found if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write of the folder ``path`` has finished."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row, replacing older output at ``path``."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
