@@ -53,7 +53,7 @@ def job_failure_alarm(spark: SparkSession, tables_dir: str, job_name: str | None
         alerts = batch.where(F.col("failures") >= threshold).withColumn("alarm", F.lit(True))
         alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
 
-    query = run_to_end(counts, f"{out}/_checkpoint", f"{out}/updates", extra=publish, available_now=available_now)
+    query = run_to_end(counts, f"{out}/_checkpoint", f"{out}/updates", ["window_start"], extra=publish, available_now=available_now)
     if not available_now:
         return [query]
     rows = current_rows(spark, f"{out}/updates", ["window_start"])

@@ -46,7 +46,7 @@ def abandoned_cart_targets(spark: SparkSession, tables_dir: str, model_version:
     visits = seen.unionByName(carts).groupBy(*VISIT).agg(
         F.sum("cart").cast("bigint").alias("cart_events"), F.max("bought").alias("bought"),
         F.max("at").alias("last_event_timestamp"))
-    query = run_to_end(visits, f"{out}/_checkpoint", f"{out}/updates", available_now=available_now)
+    query = run_to_end(visits, f"{out}/_checkpoint", f"{out}/updates", VISIT, available_now=available_now)
     if not available_now:
         return [query]
     abandoned = current_rows(spark, f"{out}/updates", VISIT).where("cart_events > 0 AND bought = 0")

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the raw event stream.
 
 - ``event_stream_landing``: typed Parquet partitioned by event date, with a
-  quarantine for records that are not JSON objects. File sinks commit
-  through their metadata log, so a restart neither loses nor repeats rows.
+  quarantine for records that are not JSON objects, both from one read of the
+  stream.
 - ``windowed_event_counts``: events per UTC hour and event type.
 - ``streaming_behavioral_summary``: per-customer counters.
 
@@ -24,13 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendcast.functions.time import utc_date
 from spendcast.session import fresh_dir
-from spendcast.streaming.payloads import EVENT_COLUMNS, parsed_records, stream_table
+from spendcast.streaming.landing import landed_events, landing_writer
+from spendcast.streaming.payloads import parsed_records, stream_table
 from spendcast.streaming.sinks import current_rows, run_to_end
 
-LANDED_COLUMNS = ["seq_no", "arrival_ts", *EVENT_COLUMNS, "event_date"]
-
 
 def _parsed_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return parsed_records(stream_table(spark, tables_dir, "event_payloads", max_files_per_trigger))
@@ -41,26 +39,15 @@ def event_stream_landing(spark: SparkSession, tables_dir: str, output_dir: str |
                          max_files_per_trigger: int | None = None) -> DataFrame | list[StreamingQuery]:
     """Land the raw stream as typed Parquet by event date; quarantine bad records.
 
-    Returns the landed rows read back through the sink's commit log, or with
-    ``available_now=False`` the two running queries (events, quarantine).
+    Returns the landed rows, or with ``available_now=False`` the running query.
     """
     out = output_dir or fresh_dir(spark, "event-landing")
-    parsed = _parsed_stream(spark, tables_dir, max_files_per_trigger)
-    good = parsed.where("well_formed").select(*LANDED_COLUMNS[:-1], utc_date("event_timestamp").alias("event_date"))
-    bad = parsed.where(~F.col("well_formed")).select("seq_no", "arrival_ts", F.col("payload").alias("raw"))
-    queries = []
-    for frame, name, parts in ((good, "events", ["event_date"]), (bad, "quarantine", [])):
-        w = (frame.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{out}/_checkpoints/{name}"))
-        if parts:
-            w = w.partitionBy(*parts)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="300 seconds")
-        queries.append(w.start(f"{out}/{name}"))
+    writer = (_parsed_stream(spark, tables_dir, max_files_per_trigger).writeStream.foreachBatch(landing_writer(out))
+              .option("checkpointLocation", f"{out}/_checkpoint"))
     if not available_now:
-        return queries
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.parquet(f"{out}/events").select(*LANDED_COLUMNS)
+        return [writer.trigger(processingTime="300 seconds").start()]
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return landed_events(spark, out)
 
 
 def _counted_once(parsed: DataFrame, dedup_horizon: str | None, event_time_watermark: bool = False) -> DataFrame:
@@ -69,14 +56,13 @@ def _counted_once(parsed: DataFrame, dedup_horizon: str | None, event_time_water
     With ``event_time_watermark`` the input already carries a watermark on
     event time, which then also bounds the de-duplication state.
     """
-    with_id = parsed.where(F.col("event_id").isNotNull())
+    keys = ["event_id", "_alone"]
+    records = parsed.withColumn("_alone", F.when(F.col("event_id").isNull(), F.col("seq_no")))
     if event_time_watermark:
-        with_id = with_id.dropDuplicatesWithinWatermark(["event_id"])
-    elif dedup_horizon:
-        with_id = with_id.withWatermark("arrival_ts", dedup_horizon).dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        with_id = with_id.dropDuplicates(["event_id"])
-    return with_id.unionByName(parsed.where(F.col("event_id").isNull()))
+        return records.dropDuplicatesWithinWatermark(keys)
+    if dedup_horizon:
+        return records.withWatermark("arrival_ts", dedup_horizon).dropDuplicatesWithinWatermark(keys)
+    return records.dropDuplicates(keys)
 
 
 def windowed_event_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -95,7 +81,7 @@ def windowed_event_counts(spark: SparkSession, tables_dir: str, output_dir: str
     counted = _counted_once(parsed, dedup_horizon, event_time_watermark=bool(late_tolerance))
     counts = (counted.groupBy(F.window("event_timestamp", "1 hour").start.alias("window_start"), "event_type")
               .agg(F.count(F.lit(1)).alias("events")))
-    query = run_to_end(counts, f"{out}/_checkpoint", f"{out}/updates", available_now=available_now)
+    query = run_to_end(counts, f"{out}/_checkpoint", f"{out}/updates", ["window_start", "event_type"], available_now=available_now)
     if not available_now:
         return [query]
     return current_rows(spark, f"{out}/updates", ["window_start", "event_type"]).select(
@@ -129,7 +115,7 @@ def streaming_behavioral_summary(spark: SparkSession, tables_dir: str, output_di
         F.sum("sess").cast("bigint").alias("sessions"),
         F.sum("atc").cast("bigint").alias("add_to_cart"),
         F.max("event_timestamp").alias("last_event_timestamp"))
-    query = run_to_end(summary, f"{out}/_checkpoint", f"{out}/updates", available_now=available_now)
+    query = run_to_end(summary, f"{out}/_checkpoint", f"{out}/updates", ["CustomerID"], available_now=available_now)
     if not available_now:
         return [query]
     return current_rows(spark, f"{out}/updates", ["CustomerID"]).select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.json import id_field, integer_field, json_object, text_field
+from spendcast.functions.json import id_field, integer_field, text_field, with_json_object
 from spendcast.sources.tables import SCHEMAS
 
 EVENT_COLUMNS = ["event_id", "CustomerID", "session_id", "event_timestamp", "session_duration_seconds",
@@ -33,7 +33,7 @@ def parsed_records(records: DataFrame) -> DataFrame:
         "event_type": text_field(doc, "event_type"),
         "page": text_field(doc, "page"),
     }
-    return records.select("seq_no", "arrival_ts", "payload", json_object("payload").alias("_doc")).select(
+    return with_json_object(records.select("seq_no", "arrival_ts", "payload"), "payload", "_doc").select(
         "seq_no", "arrival_ts", "payload", doc.isNotNull().alias("well_formed"),
         *[fields[c].alias(c) for c in EVENT_COLUMNS])
 

@@ -7,10 +7,10 @@ batch: the current value of every aggregate. State lives in the query's
 checkpoint, so a restart continues counting where the last committed batch
 stopped.
 
-The update log grows with every batch. ``compact`` writes the current rows
-up to a batch as a consolidated base under ``<path>/_compacted/``; readers
-then combine the newest base with only the batches after it, so a read
-stays proportional to the key count plus recent updates.
+The update log grows with every batch, so after every ``COMPACT_EVERY``
+batches the current rows are written as a consolidated base under
+``<path>/_compacted/``. Readers take the newest base and only the batches after
+it, so the files they read stay bounded while a stream runs.
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.sources.files import is_complete, subfolders
+
 COMPACTED = "_compacted"
+COMPACT_EVERY = 50
 
 
-def batch_writer(path: str, extra: Callable[[DataFrame, int], None] | None = None):
+def batch_writer(path: str, keys: list[str], extra: Callable[[DataFrame, int], None] | None = None):
     """foreachBatch function writing each batch's updated rows under its batch id.
 
     With ``extra`` the batch is kept while both read it, so it is computed once.
@@ -35,63 +38,43 @@ def batch_writer(path: str, extra: Callable[[DataFrame, int], None] | None = Non
         if extra is not None:
             extra(batch, batch_id)
             batch.unpersist()
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, path, keys)
     return write
 
 
-def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(root)
-            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
-
-
-def _latest_base(spark: SparkSession, path: str) -> int | None:
-    done = [int(n.split("=", 1)[1]) for n in _children(spark, f"{path}/{COMPACTED}", "upto=")]
-    complete = [b for b in done if _has_success(spark, f"{path}/{COMPACTED}/upto={b}")]
-    return max(complete) if complete else None
-
-
-def _has_success(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+def _complete(spark: SparkSession, path: str, prefix: str, after: int = -1) -> list[int]:
+    """Numbers behind ``prefix`` of the finished folders in ``path`` with a number above ``after``."""
+    numbers = (int(name.removeprefix(prefix)) for name in subfolders(spark, path, prefix))
+    return [n for n in numbers if n > after and is_complete(spark, f"{path}/{prefix}{n}")]
 
 
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row of every key: newest compacted base plus later batches."""
-    base_upto = _latest_base(spark, path)
-    updates = spark.read.parquet(path)
-    if base_upto is not None:
-        updates = updates.where(F.col("batch_id") > base_upto)
-        base = spark.read.parquet(f"{path}/{COMPACTED}/upto={base_upto}").withColumn(
-            "batch_id", F.lit(base_upto))
-        updates = base.unionByName(updates.select(*base.columns))
-    cols = [c for c in updates.columns if c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_r"))
-    return latest.select("_r.*")
+    base = max(_complete(spark, f"{path}/{COMPACTED}", "upto="), default=-1)
+    folders = {n: f"{path}/batch_id={n}" for n in _complete(spark, path, "batch_id=", after=base)}
+    if base >= 0:
+        folders[base] = f"{path}/{COMPACTED}/upto={base}"
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch_id|upto)(?:=|%3D)(\d+)/[^/]*$", 1).cast("bigint")
+    updates = spark.read.parquet(*folders.values())
+    row = F.struct(*[F.col(c) for c in updates.columns])
+    return updates.withColumn("_batch", number).groupBy(*keys).agg(F.max_by(row, F.col("_batch")).alias("_r")).select("_r.*")
 
 
 def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
     """Consolidate the update log up to its newest batch; returns that batch id."""
-    batches = [int(n.split("=", 1)[1]) for n in _children(spark, path, "batch_id=")]
-    if not batches:
-        return None
-    upto = max(batches)
-    rows = current_rows(spark, path, keys)
-    rows.write.mode("overwrite").parquet(f"{path}/{COMPACTED}/upto={upto}")
+    upto = max(_complete(spark, path, "batch_id="), default=None)
+    if upto is not None and upto not in _complete(spark, f"{path}/{COMPACTED}", "upto="):
+        current_rows(spark, path, keys).write.mode("overwrite").parquet(f"{path}/{COMPACTED}/upto={upto}")
     return upto
 
 
-def run_to_end(query_builder, checkpoint: str, sink_path: str, extra=None, output_mode: str = "update",
+def run_to_end(query_builder, checkpoint: str, sink_path: str, keys: list[str], extra=None, output_mode: str = "update",
                available_now: bool = True, processing_time: str | None = None):
     """Start an update-mode query into the batch sink and, for a finite run,
     wait until every available input is processed."""
     writer = (query_builder.writeStream.outputMode(output_mode)
-              .foreachBatch(batch_writer(sink_path, extra))
+              .foreachBatch(batch_writer(sink_path, keys, extra))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "300 seconds")

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from spendcast.sources.requests import customer_id_from_json
+from spendcast.sources.requests import parse_request_lines
 from spendcast.streaming.payloads import parsed_records
 
 
@@ -16,10 +16,11 @@ from spendcast.streaming.payloads import parsed_records
     ('{"CustomerID": 12} junk', None), ('{"CustomerID": 1} {"CustomerID": 2}', None),
     ('{"CustomerID": 1}] x', None), ('{"CustomerID": 1}} x', None), ('{"CustomerID": "5\\n"}', None),
     ('{"CustomerID": 5.0}', None), ('{"CustomerID": true}', None), ('[{"CustomerID": 5}]', None),
-    ('{"customerid": 5}', None), ("  ", None), ("", None), (None, None)])
+    ('{"customerid": 5}', None), ("  ", None), ("", None), (None, None),
+    ('{"CustomerID": 4, "CustomerID": 5}', 5), ('{"CustomerID": 5, "x": {"a": 1, "a": 2}}', 5)])
 def test_request_line(spark, line, expected):
-    df = spark.createDataFrame([(line,)], "body string")
-    assert df.select(customer_id_from_json("body")).first()[0] == expected
+    df = spark.createDataFrame([(1, "f", 1, line)], "request_line_id long, request_file string, line_no long, body string")
+    assert parse_request_lines(df).first()["CustomerID"] == expected
 
 
 def test_event_fields_keep_their_types(spark):
