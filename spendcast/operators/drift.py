@@ -48,12 +48,6 @@ def exact_edges(baseline: DataFrame, quantiles=DECILES) -> list[float]:
     return sorted({row[f"e{i}"] for i in range(len(targets)) if row[f"e{i}"] is not None})
 
 
-def approx_edges(baseline: DataFrame, quantiles=DECILES, accuracy: int = QUANTILE_ACCURACY) -> list[float]:
-    """Decile edges from a mergeable quantile sketch (rank error n / accuracy)."""
-    q = baseline.agg(F.percentile_approx("p", list(quantiles), accuracy)).first()[0]
-    return sorted(set(q or []))
-
-
 def bin_index(p: Column, edges: list[float]) -> Column:
     """Right-closed bins with open outer ends: number of edges strictly below p."""
     if not edges:
@@ -97,14 +91,14 @@ def psi_by_run(runs: DataFrame, edges: list[float], expected: list[float]) -> Da
     return per_run.select("run_id", "run_date", "n", psi.alias("psi"))
 
 
-def drift_report(prediction_log: DataFrame, baseline_run: str, model_version: str, edges_from: str = "exact") -> DataFrame:
+def drift_report(prediction_log: DataFrame, baseline_run: str, model_version: str) -> DataFrame:
     """PSI and severity of every run of ``model_version`` other than the baseline."""
     scores = distinct_scores(prediction_log)
     # The baseline run is read by several passes (count, edges, shares), so it
     # is filtered out of the whole log once and materialised.
     base = checkpointed(scores.where((F.col("run_id") == baseline_run) & is_number(F.col("CLV_Prediction")))
                         .select("CustomerID", F.col("CLV_Prediction").alias("p")))
-    edges = exact_edges(base) if edges_from == "exact" else approx_edges(base)
+    edges = exact_edges(base)
     expected = baseline_shares(base, edges)
     runs = (scores.where((F.col("model_version") == model_version) & (F.col("run_id") != baseline_run))
             .select("run_id", "CustomerID", F.col("CLV_Prediction").alias("p"), "scored_at"))

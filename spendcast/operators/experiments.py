@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.draws import seeded_uniform
@@ -43,13 +43,46 @@ def shadow_compare(champion: DataFrame, challenger: DataFrame, max_diff: float =
         "passed", F.coalesce(F.col("percent_diff") < F.lit(max_diff), F.lit(False)))
 
 
+def score_at_rank(scores: DataFrame, n: int, ranges: int = 1000) -> tuple[float, int] | None:
+    """A score near the ``n``-th highest, reached by at least ``n`` rows if there are as many, and how many reach it.
+
+    Rows are counted over equal ranges of scores, and again within the range
+    that holds the n-th, until few more than ``n`` reach its lowest score or all
+    in it are equal. Each pass brings at most one number a range to the driver.
+    """
+    reached, part = 0, scores
+    low, high = part.agg(F.min("p"), F.max("p")).first()
+    while low is not None:
+        width = (high - low) / ranges
+        if not 0 < width < math.inf:
+            return low, reached + part.count()
+        counts = part.groupBy(F.floor((F.col("p") - low) / width).alias("range")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("p").alias("low"), F.max("p").alias("high")).collect()
+        counts.sort(key=lambda r: -r["low"])
+        for r in counts:
+            if reached + r["n"] >= n or r is counts[-1]:
+                break
+            reached += r["n"]
+        if r["low"] == r["high"] or reached + r["n"] <= 2 * n:
+            return r["low"], reached + r["n"]
+        low, high = r["low"], r["high"]
+        part = part.where(F.col("p").between(low, high))
+    return None
+
+
 def top_customers(scores: DataFrame, n: int) -> DataFrame:
     """The ``n`` highest scores (ties to the smaller CustomerID) with rank 1..n.
 
-    Input (CustomerID, p); output (CustomerID, score, rank).
+    Input (CustomerID, p); output (CustomerID, score, rank). Only rows that
+    reach about the n-th score are ranked.
     """
-    ranked = positions(scores, "p", "CustomerID", descending=True, name="rank").where(F.col("rank") <= n)
-    return ranked.select("CustomerID", F.col("p").alias("score"), F.col("rank").cast("int"))
+    found = score_at_rank(scores, n)
+    above = scores.where(F.col("p") >= found[0]) if found else scores
+    if found and found[1] > 2 * n:  # very many share the n-th score
+        ranked = positions(above, "p", "CustomerID", descending=True, name="rank")
+    else:
+        ranked = above.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("p"), "CustomerID")))
+    return ranked.where(F.col("rank") <= n).select("CustomerID", F.col("p").alias("score"), F.col("rank").cast("int"))
 
 
 def canary_segments(champion: DataFrame, challenger: DataFrame, n: int, canary_share: float = 0.05,

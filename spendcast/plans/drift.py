@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.operators import drift as dr
+from spendcast.operators import score_sketches as sk
 from spendcast.session import fresh_dir
 from spendcast.sources.files import write_json_lines
 from spendcast.sources.tables import read_table
@@ -27,11 +28,16 @@ def prediction_drift_monitor(spark: SparkSession, tables_dir: str, baseline_run:
 
 
 def approx_prediction_psi(spark: SparkSession, tables_dir: str, baseline_run: str = DEFAULT_BASELINE_RUN,
-                          model_version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
-    """PSI with decile edges from a quantile sketch, for very large score logs."""
-    report = dr.drift_report(read_table(spark, tables_dir, "prediction_log"), baseline_run, model_version,
-                             edges_from="approx")
-    return report.select("run_id", "n", "psi", "severity")
+                          model_version: str = DEFAULT_MODEL_VERSION, store: str | None = None,
+                          new_runs: list[str] | None = None) -> DataFrame:
+    """PSI from one quantile sketch for each run, for very large score logs.
+
+    Sketches are kept in ``store`` (a fresh folder when not given). Of the log
+    only ``new_runs`` are read, or the runs that have no sketch yet.
+    """
+    folder = store or fresh_dir(spark, "score-sketches")
+    sk.add_runs(read_table(spark, tables_dir, "prediction_log"), folder, new_runs)
+    return sk.sketched_drift(sk.read_sketches(spark, folder), baseline_run, model_version).select("run_id", "n", "psi", "severity")
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def test_model_jobs(spark, tables_root):
 
 def test_evaluation_report(spark, tables_root):
     d = os.path.join(tables_root, "sf0.001")
-    rep = evaluation.evaluation_report(spark, d).first()
+    rep = evaluation.evaluation_report(spark, d, trees=5).first()
+    assert rep.robustness.clean_rmse > 0 and rep.robustness.percent_change is not None
     assert rep.run_id == evaluation.DEFAULT_RUN
     assert rep.holdout.n == evaluation.holdout_metrics(spark, d).first().n
     assert {s.slice for s in rep.slices} <= {"country", "acquisition_channel"}

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from spendcast.plans import monitoring
 from spendcast.sources.tables import TRANSACTIONS, WEB_EVENTS
@@ -28,3 +31,21 @@ def test_late_lines_and_events_change_the_snapshots_they_missed(spark, scratch):
     assert found[1, "total_sessions_90d"] == (2, 1, 0.5)
     assert found[1, "add_to_cart_count_90d"] == (2, 0, 0.0)
     assert all(found[8, f][1] == 0 for f in ("frequency", "monetary", "total_sessions_90d"))
+
+
+@pytest.mark.parametrize("severity", ["none", "high"])
+def test_retraining_follows_an_alert_and_keeps_no_rejected_model(spark, tables_root, scratch, monkeypatch, severity):
+    run = "score-20230703-v7"
+    found = spark.createDataFrame([(run, 0.3, severity)], "run_id string, psi double, severity string")
+    judged = spark.createDataFrame([(run, dt.date(2023, 7, 3), False)], "run_id string, run_date date, degraded boolean")
+    monkeypatch.setattr(monitoring, "prediction_drift_monitor", lambda *_: found)
+    monkeypatch.setattr(monitoring, "model_performance_monitor", lambda *_: judged)
+    monkeypatch.setattr(monitoring.ev.release_gate, "__defaults__", (0.0, 1.0))  # no model passes
+    row = monitoring.automated_retraining(spark, os.path.join(tables_root, "sf0.001"), trees=2, model_dir=f"{scratch}/model").first()
+    assert (row["severity"], row["degraded"], row["retrained"]) == (severity, False, severity == "high")
+    assert not os.path.exists(f"{scratch}/model")
+    if severity == "none":
+        assert row["test_rmse"] is None and row["accepted"] is None and row["ready_for_canary"] is None
+    else:
+        assert row["test_rmse"] > 0 and row["challenger_mean"] is not None
+        assert (row["accepted"], row["ready_for_canary"]) == (False, False)

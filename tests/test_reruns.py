@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from spendcast.operators import ingest as ing
-from spendcast.plans import experiments, feature_store, ingest
+from spendcast.plans import drift, experiments, feature_store, ingest
 from spendcast.sources.files import write_partitioned
 from spendcast.sources.tables import PREDICTION_LOG, TRANSACTIONS, WEB_EVENTS
 
@@ -74,6 +74,32 @@ def test_a_run_reloaded_a_day_later_keeps_its_row_count(spark, scratch):
     assert counts == {("nightly: 1/2", "2023-06-27"): 12, ("20230626", "2023-06-26"): 12}
 
 
+def test_a_load_does_not_read_the_rows_of_other_runs(spark, scratch):
+    at = dt.datetime(2023, 6, 26, 12, tzinfo=dt.timezone.utc)
+    table, run = f"{scratch}/warehouse", lambda name, value: spark.createDataFrame([(name, "m", 1, value, at)], PREDICTION_LOG)
+    ing.load_runs(run("a", 1.0), table)
+    [file] = glob.glob(f"{table}/run_date=2023-06-26/run_id=a/*.parquet")
+    with open(file, "wb") as f:
+        f.write(b"unreadable")  # made up for the test: reading this partition fails
+    ing.load_runs(run("b", 2.0), table)
+    ing.load_runs(run("a", 3.0), table)
+    assert sorted((r["run_id"], r["CLV_Prediction"]) for r in ing.read_warehouse(spark, table).collect()) == [("a", 3.0), ("b", 2.0)]
+
+
+def test_a_drift_report_reads_only_runs_without_a_sketch(spark, tables_root, scratch):
+    d, store = f"{tables_root}/sf0.001", f"{scratch}/sketches"
+    log = spark.read.parquet(f"{d}/prediction_log.parquet")
+    exact = {r["run_id"]: r for r in drift.prediction_drift_monitor(spark, d).collect()}
+    last = max(exact)
+    log.where(F.col("run_id") != last).write.parquet(f"{scratch}/old/prediction_log.parquet")
+    log.where(F.col("run_id") == last).write.parquet(f"{scratch}/new/prediction_log.parquet")
+    assert drift.approx_prediction_psi(spark, f"{scratch}/old", store=store).count() == len(exact) - 1
+    for runs in (None, [last]):
+        found = {r["run_id"]: r for r in drift.approx_prediction_psi(spark, f"{scratch}/new", store=store, new_runs=runs).collect()}
+        assert {k: r["n"] for k, r in found.items()} == {k: r["n"] for k, r in exact.items()}
+        assert all(abs(r["psi"] - exact[k]["psi"]) < 0.01 for k, r in found.items())
+
+
 def test_latest_features_equal_those_of_the_stored_history(spark, tables_root, scratch):
     d = f"{tables_root}/sf0.001"
     feature_store.feature_history_backfill(spark, d, store=scratch)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,15 @@ def test_top_customers_ties_and_short_runs(spark):
     assert ex.top_customers(s, 100).count() == 4
 
 
+@pytest.mark.parametrize("values", [lambda r: r.random() ** 9 * 1e6, lambda r: r.randint(0, 3), lambda r: 7, lambda r: r.choice([-1e300, 0.5, 1e300, float("inf")])])
+def test_top_customers_equal_sorting_everyone(spark, values):
+    rng = random.Random(5)
+    rows = [(i, float(values(rng))) for i in range(3000)]
+    for n in (1, 40, 2999):
+        top = sorted((r["rank"], r["CustomerID"], r["score"]) for r in ex.top_customers(scores(spark, rows), n).collect())
+        assert top == [(k, i, p) for k, (p, i) in enumerate(sorted(((-p, i) for i, p in rows))[:n], 1) for p in [-p]]
+
+
 def test_canary_lists(spark):
     champ = scores(spark, [(i, float(i)) for i in range(1, 41)])
     chall = scores(spark, [(i, float(100 - i)) for i in range(1, 41)])
