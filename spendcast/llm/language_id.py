@@ -60,23 +60,29 @@ def identify_languages(docs: DataFrame, labelled: DataFrame | None = None, per_l
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
-                texts = part.column(1).to_pylist()
+                texts = read_texts(part).to_pylist()
                 known = [k for k, t in enumerate(texts) if t and model.value is not None and letter.search(t)]
                 names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
                 if known:
                     chances = gru.pooled(model.value, [_bytes(texts[k]) for k in known])
                     for k, chance in zip(known, chances, strict=True):
                         names[k], scores[k] = languages[int(chance.argmax())], min(1.0, float(chance.max()))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), *part.columns[2:]], ["doc_id", "lang_pred", "score", *part.schema.names[2:]])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), *([part.column(1)] if carry else [])], schema.names)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", *whole_rows(carry))
-    schema = StructType([*StructType.fromDDL("doc_id long, lang_pred string, score double"), *rows.schema[2:]])
-    return rows.mapInArrow(predict, schema).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", *rows.columns[2:])
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_row(carry))
+    schema = StructType([*StructType.fromDDL("doc_id long, lang_pred string, score double"), *(rows.schema[1:] if carry else [])])
+    return rows.mapInArrow(predict, schema).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *schema.names[1:])
 
 
-def whole_rows(carry: bool) -> list[Column]:
-    """The whole row as one column, if it is to be carried along."""
-    return [F.struct("*").alias("row")] if carry else []
+def text_or_row(carry: bool) -> Column:
+    """What a task gets beside the doc_id: the text, or the whole row if it is to be carried along."""
+    return F.struct("*").alias("row") if carry else F.col("text")
+
+
+def read_texts(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch made with ``text_or_row``."""
+    column = batch.column(1)
+    return column.field("text") if pa.types.is_struct(column.type) else column
 
 
 def _bytes(text: str) -> bytes:

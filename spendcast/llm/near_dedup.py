@@ -190,11 +190,25 @@ def candidates(sets: DataFrame, least: float) -> DataFrame:
     return ordered.select("id", "tree", "signature", "many").mapInArrow(search, "a long, b long").distinct()
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) whose doc_id is in ``ids`` (doc_id, ...), with the other columns of ``ids``.
+
+    A table of 2^26 bits, 8 MB at most, marks the ids. It is sent to the
+    documents, so that most texts that nobody asks for are not shuffled.
+    """
+    slot = 1 + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26))
+    marks = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = rows.select("*", F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit")).join(F.broadcast(marks), "part")
+    byte = F.conv(F.hex(F.substring("marks", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select("doc_id", "text").join(ids, "doc_id")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets share at least ``percent`` of their union."""
     spark = docs.sparkSession
     wanted, folder = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), fresh_dir(spark, "near-texts")
-    docs.select("doc_id", "text").join(wanted, "doc_id").write.parquet(folder)
+    with_ids(docs, wanted).write.parquet(folder)
     texts = spark.read.parquet(folder).dropDuplicates(["doc_id"])
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
 
@@ -287,7 +301,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     groups = components(confirmed(found.where("a <> b"), docs, percent))
     crowded = found.where("a = b").select(F.col("a").alias("doc_id")).join(groups, F.col("doc_id") == F.col("node"), "left")
     crowded = crowded.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
-    docs.select(F.col("doc_id").cast("long"), "text").join(crowded, "doc_id").dropDuplicates(["doc_id"]).write.parquet(crowd)
+    with_ids(docs, crowded).dropDuplicates(["doc_id"]).write.parquet(crowd)
     texts = spark.read.parquet(crowd)
     more = confirmed(pairs_between_groups(texts, percent), texts, percent)
     groups = components(more.union(groups.select("node", "component")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendcast.llm.grammar import CLAUSE, CLAUSES, INSULT, NOT, OUTCOMES, SAID, SENTENCE, TARGET, THREAT
-from spendcast.llm.language_id import held_out, whole_rows
+from spendcast.llm.language_id import held_out, read_texts, text_or_row
 
 # Function words in English, French, German and Spanish.
 WORDS = {
@@ -166,14 +166,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, c
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(model.lexicon)
         for batch in batches:
-            totals = np.array([reader.totals(t.as_py()) for t in batch.column(1)]).reshape(-1, len(OUTCOMES))
+            totals = np.array([reader.totals(t.as_py()) for t in read_texts(batch)]).reshape(-1, len(OUTCOMES))
             scores = 1 / (1 + np.exp(-np.clip(totals @ model.weights[:-1] + model.weights[-1], -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), *batch.columns[2:]], ["doc_id", "score", *batch.schema.names[2:]])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), *([batch.column(1)] if carry else [])], schema.names)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", *whole_rows(carry))
-    scored = rows.mapInArrow(score, StructType([*StructType.fromDDL("doc_id long, score double"), *rows.schema[2:]]))
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_row(carry))
+    schema = StructType([*StructType.fromDDL("doc_id long, score double"), *(rows.schema[1:] if carry else [])])
+    scored = rows.mapInArrow(score, schema)
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, *rows.columns[2:])
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted, *schema.names[2:])
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
