@@ -14,13 +14,18 @@ from spendcast.llm import disclosure, language_id, near_dedup, packing, toxicity
 from spendcast.session import fresh_dir
 
 
+# The network's best language must reach this chance. Of four languages, a guess
+# has 0.25; of 51,000 documents in a known one, fewer than 1 in 5,000 stay below.
+LEAST_CHANCE = 0.4
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in some language; those without a single letter go.
+    """Documents that the network takes for one of the labelled languages; others and texts without a letter go.
 
     Without labelled rows no language is known, and every text with a letter stays.
     """
-    known = (F.col("lang_pred") != language_id.UNKNOWN) | F.col("row.text").rlike(r"\p{L}")
-    return language_id.identify_languages(docs, carry=True).where(known).select("row.*")
+    no_network = (F.col("lang_pred") == language_id.UNKNOWN) & F.col("row.text").rlike(r"\p{L}")
+    return language_id.identify_languages(docs, carry=True).where((F.col("score") >= LEAST_CHANCE) | no_network).select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
