@@ -13,10 +13,12 @@ from spendcast.functions.time import weekly_cutoffs
 from spendcast.operators import ingest as ing
 from spendcast.operators import feature_store as fs
 from spendcast.operators.feature_history import feature_history
+from spendcast.operators.price_errors import judge_prices
 from spendcast.plans.feature_store import FIRST_CUTOFF, LAST_CUTOFF
 from spendcast.plans.features import load_sale_lines, typed_sale_lines
-from spendcast.session import fresh_dir
+from spendcast.session import checkpointed, fresh_dir
 from spendcast.sources.files import write_json_lines, write_partitioned
+from spendcast.sources.sale_lines import distinct_lines
 from spendcast.sources.tables import TRANSACTIONS, read_table
 from spendcast.sources.web_events import FIRST_COPY_SQL, first_copies
 
@@ -89,6 +91,20 @@ def typed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_sale_lines(spark, tables_dir)
 
 
+def price_error_quarantine(spark: SparkSession, tables_dir: str, factor: float = 10.0, output_dir: str | None = None) -> DataFrame:
+    """Sale lines that cost over ``factor`` times what their product usually does.
+
+    They are written to ``<output>/quarantine`` with both prices, and all
+    other lines, each once and unchanged, to ``<output>/cleaned``, from which
+    features and labels can be built. Returns the quarantined lines.
+    """
+    out, columns = output_dir or fresh_dir(spark, "price-errors"), TRANSACTIONS.fieldNames()
+    judged = checkpointed(judge_prices(distinct_lines(read_table(spark, tables_dir, "transactions")), factor))
+    judged.where("not suspect").select(*columns).write.mode("overwrite").parquet(f"{out}/cleaned")
+    judged.where("suspect").select(*columns, "unit_price", "usual_price").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select("LineID", "InvoiceNo", "CustomerID", "StockCode", "SalePrice", "unit_price", "usual_price")
+
+
 def event_redelivery_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed web events once per event_id, keeping the first arrival."""
     return first_copies(read_table(spark, tables_dir, "web_events"))
@@ -137,6 +153,17 @@ FROM l JOIN cutoffs c ON l.ts <= c.A AND CAST(c.A AS DATE) < DATE '2023-05-28'
 WHERE l.ts IS NOT NULL
 GROUP BY c.A, l.CustomerID"""
 
+PRICE_ERROR_QUARANTINE_SQL = r"""
+WITH p AS (
+  SELECT DISTINCT LineID, InvoiceNo, CustomerID, StockCode, SalePrice, abs(SalePrice) / abs(Quantity) AS unit_price
+  FROM transactions WHERE Quantity <> 0 AND SalePrice IS NOT NULL AND NOT isnan(SalePrice) AND NOT isinf(SalePrice)
+),
+u AS (
+  SELECT StockCode, unit_price AS usual_price FROM p
+  QUALIFY row_number() OVER (PARTITION BY StockCode ORDER BY unit_price) = (count(*) OVER (PARTITION BY StockCode) + 1) // 2
+)
+SELECT p.*, usual_price FROM p JOIN u USING (StockCode) WHERE usual_price > 0 AND unit_price > 10 * usual_price"""
+
 EVENT_REDELIVERY_DEDUP_SQL = r"""
 SELECT event_id, CustomerID, session_id, timezone('UTC', event_timestamp) AS event_timestamp, session_duration_seconds,
        event_type, page, timezone('UTC', received_at) AS received_at
