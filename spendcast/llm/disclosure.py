@@ -49,19 +49,44 @@ def _valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(numbers: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Running ``join`` (such as a sum) of an array that is not empty.
+
+    Each step doubles how far back a place has looked, so n numbers take n log n work.
+    """
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, numbers, lambda done, step: F.transform(done, lambda x, i: F.when(i >= step, join(x, F.get(done, i - step))).otherwise(x)))
+
+
+def _parts(text: Column, ranges: Column) -> Column:
+    """The parts of ``text`` at ``ranges`` (since, until), which are in order of ``since`` and not none.
+
+    Finding a place takes a scan from the beginning. So a stretch with many
+    ranges is cut out first, and places are found from its beginning.
+    """
+    width = F.ceil(F.sqrt(F.size(ranges))).cast("int")
+    some = F.transform(F.sequence(F.lit(0), F.floor((F.size(ranges) - 1) / width).cast("int")), lambda k: F.slice(ranges, k * width + 1, width))
+    stretches = F.transform(some, lambda r: F.struct(r.alias("ranges"), F.array_min(r["since"]).alias("at"), F.substring(text, F.array_min(r["since"]) + 1, F.array_max(r["until"]) - F.array_min(r["since"])).alias("text")))
+    return F.flatten(F.transform(stretches, lambda s: F.transform(s["ranges"], lambda r: F.substring(s["text"], r["since"] - s["at"] + 1, r["until"] - r["since"]))))
+
+
 def matches(text: Column, pattern: Column, kind: str) -> Column:
     """All matches of ``pattern`` with their places, in code points, as ``SPANS``."""
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    found = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"), F.split(text, pattern, -1).alias("gaps"))
+
+    def placed(m: Column) -> Column:
+        ends = _running(F.transform(m["values"], lambda v, i: F.length(v) + F.length(F.get(m["gaps"], i))), lambda x, y: x + y)
+        return F.transform(F.arrays_zip(ends.alias("end"), m["values"].alias("value")), span)
 
-    def place(done: Column, gap: Column) -> Column:
-        start, value = done["end"] + F.length(gap), F.get(found, F.size(done["spans"]))
-        end = start + F.length(value)
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def span(s: Column) -> Column:
+        return F.struct((s["end"] - F.length(s["value"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end"), s["value"].alias("value"))
 
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast(SPANS).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(gaps, nothing, place, lambda done: done["spans"])).otherwise(F.array().cast(SPANS))
+    return _with(found, lambda m: F.when(F.size(m["values"]) > 0, placed(m)).otherwise(F.array().cast(SPANS)))
 
 
 def base_spans(text: Column) -> Column:
@@ -74,12 +99,13 @@ def base_spans(text: Column) -> Column:
 def replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
     """``text`` with each span replaced; of spans that overlap, the first stands for the whole."""
 
-    def replace(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        out = F.when(s["start"] >= done["at"], F.concat(done["out"], between, by(s))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), out.alias("out"))
+    before = F.concat(F.array(F.lit(0)), _running(spans["end"], F.greatest))  # where all earlier spans have ended
+    apart = F.transform(F.slice(F.arrays_zip(before.alias("since"), spans.alias("span")), F.lit(1), F.size(spans)), lambda s: F.struct(s["since"].alias("since"), s["span"]["start"].alias("until"), by(s["span"]).alias("by")))
+
+    def joined(kept: Column) -> Column:
+        return F.array_join(F.zip_with(_parts(text, kept), kept["by"], lambda part, by: F.concat(part, by)), "")
 
-    whole = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), replace, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    whole = F.concat(_with(F.filter(apart, lambda r: r["since"] <= r["until"]), joined), F.substring(text, F.array_max(spans["end"]) + 1, F.length(text)))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
@@ -90,16 +116,16 @@ def words_of(text: Column) -> Column:
 def disclosing_terms(texts: DataFrame, words: DataFrame, threshold: float, contexts: int, reach: int) -> DataFrame:
     """Words that give a value away, as (term).
 
-    ``texts`` (key, text, base) has each different text with base spans once,
+    ``texts`` (key, text, base) has each different text that has base spans once,
     ``words`` (term, n) the number of different texts with each word outside of
     base spans and, at null, of all texts. Value, word and both together are
     counted in these texts, wherever in them they stand. Near copies of a
     document prove nothing, so at least ``contexts`` different surroundings of
     the value, up to ``reach`` characters on each side, are needed.
     """
-    start, end = F.col("span.start"), F.col("span.end")
-    around = F.xxhash64(F.substring("text", F.greatest(start - reach + 1, F.lit(1)), F.least(start, F.lit(reach))), F.substring("text", end + 1, F.lit(reach)))
-    held = texts.select("key", "text", F.explode("base").alias("span")).groupBy("key", F.col("span.value").alias("value")).agg(F.min(around).alias("around"))
+    near = F.transform("base", lambda s: F.struct(F.greatest(s["start"] - reach, F.lit(0)).alias("since"), (s["end"] + reach).alias("until")))
+    around = F.zip_with("base", _with(near, lambda ranges: _parts(F.col("text"), ranges)), lambda s, part: F.struct(s["value"].alias("value"), F.xxhash64(part).alias("around")))
+    held = texts.select("key", F.explode(around).alias("span")).groupBy("key", "span.value").agg(F.min("span.around").alias("around"))
     values = held.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= contexts)
     total = words.where("term is null").select(F.col("n").alias("total"))
     # No value can reach the threshold with a more common word.
@@ -109,7 +135,7 @@ def disclosing_terms(texts: DataFrame, words: DataFrame, threshold: float, conte
     terms = texts.join(held.select("key").distinct(), "key", "left_semi").select("key", F.explode(words_of(replaced(F.col("text"), F.col("base"), lambda s: F.lit(" ")))).alias("term")).join(rare, "term")
     both = held.join(terms, "key").groupBy("value", "term", "n_value", "n", "around").count().groupBy("value", "term", "n_value", "n").agg(F.sum("count").alias("n_both"), F.count("*").alias("places"))
     information = F.log(F.col("total") / F.col("n_value"))
-    shared = F.log(F.col("n_both") * F.col("total") / (F.col("n_value") * F.col("n")))
+    shared = F.log(F.col("n_both") / F.col("n_value")) + F.log(F.col("total") / F.col("n"))
     return both.where(F.col("places") >= contexts).join(F.broadcast(total)).where(shared >= threshold * information).select("term").distinct()
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -83,7 +84,8 @@ class Packer:
         """Fill rows until at most ``keep`` pieces wait."""
         pieces = self.waiting
         need = np.array([_needs(p[2], p[3]) for p in pieces], np.int64).reshape(-1, 3)
-        weighted = need / self.most / np.maximum((need / self.most).mean(axis=0), 1e-9) if len(pieces) else need
+        scale = self.most * np.maximum((need / self.most).mean(axis=0), 1e-9) if len(pieces) else self.most
+        weighted = need / scale
         open_ = np.ones(len(pieces), bool)
         left = len(pieces)
         while left > keep:
@@ -107,13 +109,41 @@ class Packer:
                 yield self._placed((doc_id, start, ids[: 4 * cut], None if loss is None else loss[:cut], total), offset)
                 pieces[best] = (doc_id, start + cut, ids[4 * cut :], None if loss is None else loss[cut:], total)
                 need[best] = _needs(*pieces[best][2:4])
-                weighted[best] = need[best] / self.most
+                weighted[best] = need[best] / scale
                 break
             self.row += 1
         self.waiting = [p for p, o in zip(pieces, open_, strict=True) if o]
 
 
-def pack_documents(docs: DataFrame, limits: Limits = Limits(), end_id: int = 1, tokenizer: str | None = None) -> DataFrame:
+@cache
+def token_sizes(path: str) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    tokenizer = chunk_encoder(path, True).tokenizer
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, k in tokenizer.get_vocab(with_added_tokens=False).items():
+        sizes[k] = len(token)  # one symbol a byte
+    for k, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[k] = len(token.content.encode())
+    return sizes
+
+
+def learned_ids(text: str, sizes: np.ndarray, ranges: list[dict] | None) -> np.ndarray | None:
+    """A flag for each id, by the ``sizes`` of the ids of ``text``, and one for the end id behind them.
+
+    An id is learned if it begins in one of ``ranges`` (start, end), in
+    characters; the end id, if the last id is. Null ranges mean all ids.
+    """
+    if ranges is None:
+        return None
+    characters = np.zeros(len(text), bool)
+    for r in ranges:
+        characters[r["start"] : r["end"]] = True
+    begins = (np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80
+    flags = characters[np.cumsum(begins)[np.cumsum(sizes) - sizes] - 1]
+    return np.append(flags, flags[-1:] if len(flags) else True)
+
+
+def pack_documents(docs: DataFrame, limits: Limits = Limits(), end_id: int = 1, tokenizer: str | None = None, learned: str | None = None) -> DataFrame:
     """Pieces of every document of ``docs`` (doc_id, text) and the rows they lie in.
 
     A null text counts as empty, so its document is the end id alone. Repeated
@@ -121,6 +151,11 @@ def pack_documents(docs: DataFrame, limits: Limits = Limits(), end_id: int = 1,
     empty table gives no rows. Each task packs its own documents, without a
     shuffle, and numbers its rows from its partition number times 2^40; only
     its last row may be far from full.
+
+    ``learned`` names a column with the parts of each text that the model
+    learns to predict, such as the answers of a conversation, as an array of
+    structs (start, end) in characters; only their ids count against
+    ``limits.loss_tokens``. Without it, or where it is null, all ids do.
     """
     path, end = tokenizer_path("byte_bpe_50k.json", tokenizer), int(end_id).to_bytes(4, "little")
 
@@ -129,13 +164,15 @@ def pack_documents(docs: DataFrame, limits: Limits = Limits(), end_id: int = 1,
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         for batch in batches:
             out: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            for k, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1), strict=True)):
                 text = text.as_py()
-                out.extend(packer.add(doc_id, (encoder.encode_text(text) if text else b"") + end))
+                ids = encoder.encode_text(text) if text else b""
+                loss = learned_ids(text or "", token_sizes(path)[np.frombuffer(ids, "<u4")], batch.column(2)[k].as_py()) if learned else None
+                out.extend(packer.add(doc_id, ids + end, loss))
             yield _batch(out)
         yield _batch(list(packer.finish()))
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+    return docs.select("doc_id", "text", *[learned] * bool(learned)).mapInArrow(pack, PIECES)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

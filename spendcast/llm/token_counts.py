@@ -46,6 +46,23 @@ def pretoken_pieces(docs: DataFrame, path: str) -> DataFrame:
     return distinct.mapInArrow(pieces, "pretoken string, n long, pieces long")
 
 
+def common_pretokens(pretokens: DataFrame, most: int, most_bytes: int = 32 << 20) -> DataFrame:
+    """The most frequent pre-tokens, at most ``most`` of them with at most ``most_bytes`` bytes in all.
+
+    Counts of pre-tokens by grade of frequency, at most a thousand rows, show
+    down to which grade they fit; a grade is taken whole or not at all.
+    """
+    grade = F.floor(16 * F.log2("n"))
+    grades = pretokens.groupBy(grade.alias("grade")).agg(F.count("*").alias("n"), F.sum(F.octet_length("pretoken")).alias("bytes"))
+    least, n, size = None, 0, 0
+    for row in sorted(grades.collect(), reverse=True):
+        n, size = n + row["n"], size + row["bytes"]
+        if n > most or size > most_bytes:
+            break
+        least = row["grade"]
+    return pretokens.where(F.lit(False) if least is None else grade >= least)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 2048, common: int = 100_000) -> DataFrame:
     """Bytes and tokens of each row of ``docs`` (doc_id, text), one row for each.
 
@@ -58,7 +75,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, limit: int = 204
     folder = fresh_dir(spark, "pretokens")
     pretoken_pieces(docs, path).write.parquet(folder)
     pretokens = spark.read.parquet(folder)
-    known = spark.sparkContext.broadcast({r[0]: r[1] for r in pretokens.orderBy(F.desc("n"), "pretoken").limit(common).select("pretoken", "pieces").collect()})
+    known = spark.sparkContext.broadcast({r[0]: r[1] for r in common_pretokens(pretokens, common).select("pretoken", "pieces").collect()})
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces, row = chunk_encoder(path, False), known.value, TaskContext.get().partitionId() << 40

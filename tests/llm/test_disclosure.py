@@ -52,6 +52,15 @@ def test_odd_texts(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_a_text_with_very_many_addresses(spark):
+    # Addresses are made up for the test.
+    text = "".join(f"né{k}@b.co 1.2.3.{k % 300}, " for k in range(20_000))
+    found = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert found.select(described(found["spans"])).head()[0] == _expected(text)
+    expected = re.sub(r"(?<![0-9.])1\.2\.3\.([0-9]+)", lambda m: "[ip]" if int(m[1]) < 256 else m[0], re.sub(r"[0-9]+@b\.co", "[email]", text))
+    assert sanitised(found).head()["text"] == expected
+
+
 def test_words_that_give_a_value_away(spark):
     # "Quillon" stands only beside one made-up address, in different sentences; "report" stands everywhere.
     rows = [f"report {k}a: Quillon can be reached at q.one@example.com, says note {k}b" for k in range(6)]

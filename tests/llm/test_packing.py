@@ -52,6 +52,25 @@ def test_odd_rows(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_only_learned_parts_count_as_loss_bearing(spark):
+    # Questions and answers are made up for the test.
+    question, answer = "Frage: wie heißt das? 😀", " It is called a café <|endoftext|> table."
+    parts = [{"start": len(question), "end": len(question) + len(answer)}]
+    rows = [(k, question + answer, parts) for k in range(40)] + [(40, question, []), (41, answer, None), (42, None, []), (43, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, answers array<struct<start:int,end:int>>").coalesce(1)
+    tokenizer, limits = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), Limits(tokens=512, loss_tokens=60)
+    ids = {d: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for d, t, _ in rows}
+    out = pack_documents(docs, limits, learned="answers").collect()
+    _check(out, ids, limits)
+    loss = defaultdict(int)
+    for r in out:
+        loss[r["doc_id"]] += r["loss_tokens"]
+    offsets = tokenizer.encode(question + answer, add_special_tokens=False).offsets
+    expected = sum(begin >= len(question) for begin, _ in offsets) + 1
+    assert {loss[k] for k in range(40)} == {expected}
+    assert (loss[40], loss[41], loss[42], loss[43]) == (0, len(ids[41]), 1, 1)
+
+
 def test_loss_bearing_and_segment_limits_hold():
     rng, limits = np.random.default_rng(3), Limits(tokens=128, segments=5, loss_tokens=40, least=4)
     packer, out, ids_of = Packer(limits, 0, window=50), [], {}

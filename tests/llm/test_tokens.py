@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from spendcast.llm.chunks import ChunkEncoder, tokenizer_path
-from spendcast.llm.token_counts import count_tokens, document_token_counts
+from spendcast.llm.token_counts import common_pretokens, count_tokens, document_token_counts
 from spendcast.llm.token_files import decode_ids, document_token_files, encode_ids, read_token_files, write_token_files
 
 ODD = [(5, None, 1), (3, "", 1), (3, "", 1), (9, "Don't \x1c stop<|endoftext|>　Ünï", 1), (1, "word " * 30_000, 1)]
@@ -47,6 +47,17 @@ def test_counts_of_odd_rows(spark):
     assert count_tokens(docs.limit(0)).count() == 0
 
 
+def test_common_pretokens_stay_within_their_bounds(spark):
+    rows = [(f"w{k}", 10_000 // (k + 1) + 1, 1) for k in range(3000)]
+    pretokens = spark.createDataFrame(rows, "pretoken string, n long, pieces long").repartition(40)
+    for most, size in ((0, 1 << 20), (10, 1 << 20), (700, 1 << 20), (700, 100), (5000, 1 << 20)):
+        held = {r["pretoken"]: r["n"] for r in common_pretokens(pretokens, most, size).collect()}
+        assert len(held) <= most and sum(map(len, held)) <= size
+        assert all(n < min(held.values(), default=1 << 60) for word, n, _ in rows if word not in held)
+    assert len(held) == 3000
+    assert common_pretokens(pretokens.limit(0), 10).count() == 0
+
+
 @pytest.mark.parametrize("top", [2, 50, 5000, 1 << 33, 1 << 63])
 def test_word_aligned_coding_round_trip(top):
     rng = np.random.default_rng(top % 1000)
