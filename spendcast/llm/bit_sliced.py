@@ -89,7 +89,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
     clean = lambda table: table.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), whole).distinct().withColumn("size", F.size("whole"))
     rows, asked = clean(vectors), clean(queries)
     index_blocks, query_blocks = max(1, -(-rows.count() // index_rows)), max(1, -(-asked.count() // query_rows))
-    place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias
+    # Both sides number the blocks in one type: equal numbers of two types may lie in different partitions.
+    place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias
     left = rows.select("vec_id", "whole", "size", place(index_blocks)("block"), every(query_blocks)("part"))
     right = asked.select("vec_id", "whole", "size", place(query_blocks)("part"), every(index_blocks)("block"))
