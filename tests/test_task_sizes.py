@@ -35,6 +35,7 @@ def test_a_size_of_the_session_stays(spark):
 
 @pytest.mark.parametrize("module,step,job", [
     (training, "write_csv", training.training_set_export),
+    (training.ev, "checkpointed", training.training_table),
 ])
 def test_training_rows_are_made_in_small_tasks(spark, tables_root, monkeypatch, module, step, job):
     seen, run = [], getattr(module, step)
