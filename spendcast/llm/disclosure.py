@@ -31,6 +31,8 @@ KINDS = [*PATTERNS, "term"]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 WORD = r"[^\p{L}\p{N}]+"
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+BLOCK = 8 * 4096  # bits in one of Spark's bitmaps
+BLOCKS = 2048
 
 
 def _luhn(digits: Column) -> Column:
@@ -139,6 +141,21 @@ def disclosing_terms(texts: DataFrame, words: DataFrame, threshold: float, conte
     return both.where(F.col("places") >= contexts).join(F.broadcast(total)).where(shared >= threshold * information).select("term").distinct()
 
 
+def apart(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: one that surely has no ``key`` of ``keys``, and the rest.
+
+    A join with ``keys`` then has to move only the rest, not all the long texts.
+    Each key sets one bit by its hash; all bits together take 8 MB at most.
+    """
+    bit = F.pmod(F.xxhash64("key"), F.lit(BLOCK * BLOCKS))
+    block, place = F.floor(bit / BLOCK).alias("block"), bit % BLOCK
+    bits = keys.groupBy(block).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("block", block).join(F.broadcast(bits), "block", "left")
+    is_set = F.coalesce(F.getbit(byte, (place % 8).cast("int")), F.lit(0)) == 1
+    return marked.where(~is_set).select(*rows.columns), marked.where(is_set).select(*rows.columns)
+
+
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, contexts: int = 3, reach: int = 60) -> DataFrame:
     """Each row of ``docs`` (text, any others) as ``row``, with ``text`` and all its ``spans``.
 
@@ -146,23 +163,29 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, contexts: int =
     A span has its start, the place of its kind in ``KINDS``, end and value.
     """
     spark, text = docs.sparkSession, F.coalesce("row.text", F.lit(""))
-    folder, counts, telling = (fresh_dir(spark, name) for name in ("personal-data", "word-texts", "telling-words"))
+    folder, copied, counts, telling, holding = (fresh_dir(spark, name) for name in ("personal-data", "copied-texts", "word-texts", "telling-words", "telling-texts"))
     scanned = docs.select(F.struct("*").alias("row")).select("row", base_spans(text).alias("base"), F.md5(text).alias("name"))
     scanned.withColumn("key", F.monotonically_increasing_id()).write.parquet(folder)
-    rows = spark.read.parquet(folder).withColumn("text", text)
+    rows = spark.read.parquet(folder)
 
     first = rows.groupBy("name").agg(F.min("key").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    copies = rows.select("name", "key").join(first, "name").where("key <> first").select("key")
-    texts = rows.select("key", "text", "base").join(copies, "key", "left_anti")
+    rows.select("name", "key").join(first, "name").where("key <> first").select("key").write.parquet(copied)
+    copies, texts = spark.read.parquet(copied), rows.select("key", text.alias("text"), "base")
+    single, others = apart(texts, copies)
     each = F.array_append(words_of(replaced(F.col("text"), F.col("base"), lambda s: F.lit(" "))), F.lit(None).cast("string"))
-    texts.select(F.explode(each).alias("term")).groupBy("term").agg(F.count("*").alias("n")).where(f"term is null or n >= {contexts}").write.parquet(counts)
-    disclosing_terms(texts.where(F.size("base") > 0), spark.read.parquet(counts), threshold, contexts, reach).write.parquet(telling)
-
-    held = rows.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(spark.read.parquet(telling), "term").groupBy("key").agg(F.collect_set("term").alias("terms"))
+    words = single.union(others.join(copies, "key", "left_anti")).select(F.explode(each).alias("term"))
+    words.groupBy("term").agg(F.count("*").alias("n")).where(f"term is null or n >= {contexts}").write.parquet(counts)
+    disclosing_terms(texts.where(F.size("base") > 0).join(copies, "key", "left_anti"), spark.read.parquet(counts), threshold, contexts, reach).write.parquet(telling)
+
+    held = texts.select("key", F.explode(words_of(F.col("text"))).alias("term")).join(spark.read.parquet(telling), "term")
+    held.groupBy("key").agg(F.collect_set("term").alias("terms")).write.parquet(holding)
+    held = spark.read.parquet(holding)
+    without, others = apart(rows.select("key", "row", "base"), held)
+    found = without.withColumn("terms", F.lit(None).cast("array<string>")).unionByName(others.join(held, "key", "left")).withColumn("text", text)
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     terms = matches(F.col("text"), pattern, "term")
     spans = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("base", terms))).otherwise(F.col("base"))
-    return rows.join(held, "key", "left").select("row", "text", spans.alias("spans"))
+    return found.select("row", "text", spans.alias("spans"))
 
 
 def described(spans: Column) -> Column:

@@ -4,7 +4,7 @@ import hashlib
 import os
 import re
 
-from spendcast.llm.disclosure import document_personal_data, find_personal_data, described, sanitised
+from spendcast.llm.disclosure import apart, document_personal_data, find_personal_data, described, sanitised
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -89,3 +89,11 @@ def test_a_telling_word_is_found_without_its_value(spark):
     found = find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
     clean = {r["doc_id"]: r["text"] for r in sanitised(found).collect()}
     assert clean[6] == "Yesterday [term] was here"
+
+
+def test_few_texts_move_for_a_join_with_few_keys(spark):
+    rows, keys = spark.range(20_000).withColumnRenamed("id", "key"), spark.range(0, 20_000, 50).withColumnRenamed("id", "key")
+    without, others = ({r["key"] for r in part.collect()} for part in apart(rows, keys))
+    assert without | others == set(range(20_000)) and not without & others
+    assert set(range(0, 20_000, 50)) <= others and len(others) < 500
+    assert [part.count() for part in apart(rows, keys.limit(0))] == [20_000, 0]
