@@ -7,7 +7,7 @@ import os
 import pytest
 
 from spendcast.plans import training
-from spendcast.session import TASK_INPUT, small_tasks
+from spendcast.session import SHUFFLE_PARTITIONS, TASK_INPUT, small_tasks
 
 
 def sizes(spark) -> dict:
@@ -33,6 +33,14 @@ def test_a_size_of_the_session_stays(spark):
         spark.conf.unset(key)
 
 
+def test_shuffles_get_more_partitions_as_tables_grow(spark):
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    for parts in (1, 50):
+        with small_tasks(spark, spark.range(0, 1000, 1, parts), spark.range(0, 1000, 1, parts)):
+            assert int(spark.conf.get(SHUFFLE_PARTITIONS)) == max(int(before), 8 * parts)
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == before
+
+
 @pytest.mark.parametrize("module,step,job", [
     (training, "write_csv", training.training_set_export),
     (training.ev, "checkpointed", training.training_table),
