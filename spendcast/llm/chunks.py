@@ -45,6 +45,39 @@ def split_spaced(text: str) -> list[str]:
     return _SPACED.findall(text)
 
 
+class Chunks(dict[str, bytes]):
+    """Ids of ``before + chunk`` by chunk; a chunk is encoded when it is first looked up.
+
+    After a space, a chunk that is empty or begins or ends with white space has no entry.
+    """
+
+    def __init__(self, encoder: ChunkEncoder, before: str = ""):
+        super().__init__()
+        self.encoder, self.before = encoder, before
+
+    def __missing__(self, chunk: str) -> bytes:
+        encoder = self.encoder
+        if len(self) > encoder.max_chunks:
+            self.clear()
+        plain = _PLAIN.fullmatch(chunk)
+        if plain:
+            word, marks = plain.groups()
+            ids = self.get(word)
+            if ids is None:
+                ids = self[word] = encoder.encode_word(self.before + word)
+            if marks:
+                ids = self[chunk] = ids + encoder.known[marks]
+            return ids
+        if self.before:
+            if chunk.strip() != chunk or not chunk:
+                raise KeyError(chunk)
+            first, *rest = split_spaced(chunk)
+            if rest:  # lines end inside; such chunks hardly repeat, but their parts do
+                return self[first] + b"".join(map(encoder.known.__getitem__, rest))
+        ids = self[chunk] = encoder.encode_whole([self.before + chunk])[0]
+        return ids
+
+
 class ChunkEncoder:
     """Encodes texts with a tokenizers file through a bounded store of known chunks.
 
@@ -66,9 +99,7 @@ class ChunkEncoder:
         self.keep_space = keep_space
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_chunks = max_chunks
-        self.known: dict[str, bytes] = {}
-        self.after_space: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
+        self.known, self.after_space = Chunks(self), Chunks(self, " ")
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -79,58 +110,30 @@ class ChunkEncoder:
             return self.encode_whole([text])[0]
         if self.keep_space and " " in text:
             # Cut at each space. A space beside other white space splits by its
-            # neighbours, so such parts are never stored and the text falls through.
+            # neighbours, so such parts have no entry and the text falls through.
             first, *rest = text.split(" ")
             if first and not first[-1].isspace():
                 try:
                     return self.encode_text(first) + b"".join(map(self.after_space.__getitem__, rest))
                 except KeyError:
-                    self._learn(rest, self.after_space, " ")
-                    if all(map(self.after_space.__contains__, rest)):
-                        return self.encode_text(first) + b"".join(map(self.after_space.__getitem__, rest))
-        chunks = split_spaced(text) if self.keep_space else split_words(text)
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            self._learn(chunks, self.known)
-            return b"".join(map(self.known.__getitem__, chunks))
+                    pass
+        return b"".join(map(self.known.__getitem__, split_spaced(text) if self.keep_space else split_words(text)))
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
         """Ids of chunks from ``split_words``, which are not kept."""
-        known: dict[str, bytes] = {}
-        self._learn(chunks, known)
-        return [known[c] for c in chunks]
+        return list(map(Chunks(self).__getitem__, chunks))
+
+    def forget(self) -> None:
+        """Free the known chunks; at the end of a task, as the process may go on with other work."""
+        self.known.clear()
+        self.after_space.clear()
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Ids by the tokenizer's full path."""
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: Iterable[str], known: dict[str, bytes], before: str = "") -> None:
-        """Store the ids of ``before + chunk`` for each chunk that is new.
-
-        After a space, chunks that are empty or begin or end with white space are left out.
-        """
-        if len(known) > self.max_chunks:
-            known.clear()
-        other = []
-        for chunk in set(chunks).difference(known):
-            plain = _PLAIN.fullmatch(chunk)
-            if not plain:
-                if not before or chunk.strip() == chunk != "":
-                    other.append(chunk)
-                continue
-            word, marks = plain.groups()
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self._word(before + word)
-            if marks:
-                if marks not in self.marks:
-                    self.marks[marks] = self.encode_whole([marks])[0]
-                known[chunk] = ids + self.marks[marks]
-        if other:
-            known.update(zip(other, self.encode_whole([before + c for c in other]), strict=True))
-
-    def _word(self, word: str) -> bytes:
+    def encode_word(self, word: str) -> bytes:
+        """Ids of Latin letters, with or without a space before them, by the merge model."""
         if not self.keep_space:
             word = word.lower()
         if word.isascii():

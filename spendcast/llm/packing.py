@@ -170,6 +170,7 @@ def pack_documents(docs: DataFrame, limits: Limits = Limits(), end_id: int = 1,
                 loss = learned_ids(text or "", token_sizes(path)[np.frombuffer(ids, "<u4")], batch.column(2)[k].as_py()) if learned else None
                 out.extend(packer.add(doc_id, ids + end, loss))
             yield _batch(out)
+        encoder.forget()
         yield _batch(list(packer.finish()))
 
     return docs.select("doc_id", "text", *[learned] * bool(learned)).mapInArrow(pack, PIECES)

@@ -122,6 +122,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer: str
                 if held >= BLOCK_IDS:
                     yield _block(shard, first, doc_ids, parts)
                     first, held, doc_ids, parts = first + held, 0, [], []
+        encoder.forget()
         if parts:
             yield _block(shard, first, doc_ids, parts)
 

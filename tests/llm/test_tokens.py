@@ -28,6 +28,15 @@ def test_chunked_ids_equal_the_library(name, keep_space):
     assert encoder.encode(texts) == encoder.encode_whole(texts)
 
 
+def test_known_chunks_are_bounded_and_go_at_the_end():
+    encoder = ChunkEncoder(tokenizer_path("byte_bpe_50k.json"), True, max_chunks=100)
+    texts = [" ".join(f"w{chr(97 + k % 26)}{chr(97 + k // 26)}x{mark}" for k in range(600)) for mark in ("", ",", "\nend")]
+    assert encoder.encode(texts) == encoder.encode_whole(texts)
+    assert 0 < len(encoder.after_space) <= 102 and len(encoder.known) <= 102
+    encoder.forget()
+    assert not encoder.known and not encoder.after_space
+
+
 def test_counts_equal_the_library(spark, tables_root):
     folder, library = os.path.join(tables_root, "sf0.01"), _library()
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
