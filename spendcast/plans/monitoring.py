@@ -19,8 +19,8 @@ from spendcast.operators.scores import run_monday, run_scores
 from spendcast.plans.drift import DEFAULT_MODEL_VERSION, prediction_drift_monitor
 from spendcast.plans.feature_store import FIRST_CUTOFF, LAST_CUTOFF
 from spendcast.plans.features import CLEAN_SALE_LINES_SQL, customer_features, load_sale_lines
-from spendcast.plans.training import TrainedModel
-from spendcast.session import checkpointed, fresh_dir
+from spendcast.plans.training import TrainedModel, raw_tables
+from spendcast.session import checkpointed, fresh_dir, small_tasks
 from spendcast.sources.files import write_json_lines
 from spendcast.sources.sale_lines import distinct_lines, sale_lines
 from spendcast.sources.tables import read_table
@@ -76,7 +76,8 @@ def model_performance_monitor(spark: SparkSession, tables_dir: str, observed_unt
         scores = scores.join(spend, ["run_date", "CustomerID"], "left")
     else:
         scores = scores.withColumn("y", F.lit(0.0))
-    scored = checkpointed(scores.select("run_id", "p", F.coalesce("y", F.lit(0.0)).alias("y")))
+    with small_tasks(spark, read_table(spark, tables_dir, "transactions")):
+        scored = checkpointed(scores.select("run_id", "p", F.coalesce("y", F.lit(0.0)).alias("y")))
     measured = ev.gini_table(scored, ["run_id"], with_squared_error=True)
     complete = F.col("run_date").isin(over) & (F.col("n") > 0)
     report = runs.join(measured, "run_id", "left").select(
@@ -165,6 +166,8 @@ def _challenger(spark: SparkSession, tables_dir: str, champion_run: str, trees:
     log = read_table(spark, tables_dir, "prediction_log")
     customers = log.where(F.col("run_id") == champion_run).select("CustomerID").distinct()
     features = customer_features(spark, tables_dir, as_of=run_monday(log, champion_run)).join(customers, "CustomerID")
+    with small_tasks(spark, *raw_tables(spark, tables_dir)):
+        features = checkpointed(features)
     challenger = mdl.predict(trained.pipeline, features, ["CustomerID"]).withColumnRenamed(mdl.PREDICTION, "p")
     shadow = ex.shadow_compare(run_scores(log, champion_run), challenger).first().asDict()
     return {"test_rmse": holdout["rmse"], "test_gini": holdout["gini"], "accepted": accepted, **shadow,

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from spendcast.plans import training
+from spendcast.plans import monitoring, training
 from spendcast.session import SHUFFLE_PARTITIONS, TASK_INPUT, small_tasks
 
 
@@ -50,3 +50,12 @@ def test_training_rows_are_made_in_small_tasks(spark, tables_root, monkeypatch,
     monkeypatch.setattr(module, step, lambda *args: seen.append(sizes(spark)) or run(*args))
     assert job(spark, os.path.join(tables_root, "sf0.001")).count() > 0
     assert seen == [TASK_INPUT]
+
+
+def test_retraining_reads_sale_lines_in_small_tasks(spark, tables_root, monkeypatch):
+    seen, run = [], monitoring.checkpointed
+    monkeypatch.setattr(monitoring, "checkpointed", lambda df: seen.append((df.columns, sizes(spark))) or run(df))
+    folder = os.path.join(tables_root, "sf0.001")
+    monitoring.model_performance_monitor(spark, folder)
+    monitoring._challenger(spark, folder, "score-20230703-v7", 1, None)
+    assert [size for columns, size in seen if columns == ["run_id", "p", "y"] or "recency" in columns] == [TASK_INPUT] * 2
