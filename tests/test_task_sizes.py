@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from spendcast.plans import monitoring, training
+from spendcast.plans import feature_store, monitoring, training
 from spendcast.session import SHUFFLE_PARTITIONS, TASK_INPUT, small_tasks
 
 
@@ -59,3 +59,10 @@ def test_retraining_reads_sale_lines_in_small_tasks(spark, tables_root, monkeypa
     monitoring.model_performance_monitor(spark, folder)
     monitoring._challenger(spark, folder, "score-20230703-v7", 1, None)
     assert [size for columns, size in seen if columns == ["run_id", "p", "y"] or "recency" in columns] == [TASK_INPUT] * 2
+
+
+def test_latest_features_are_made_in_small_tasks(spark, tables_root, monkeypatch):
+    seen, run = [], feature_store.checkpointed
+    monkeypatch.setattr(feature_store, "checkpointed", lambda df: seen.append(sizes(spark)) or run(df))
+    assert feature_store.latest_features(spark, os.path.join(tables_root, "sf0.001")).count() > 0
+    assert seen == [TASK_INPUT]
